@@ -170,12 +170,13 @@ amount_cols AS (
        LATERAL (SELECT unnest(range(3, b.last_col + 1)) AS col_idx) g
 )"""
 
-SHEET_HEADERS_SQL = f"""
-WITH {SHEET_CELLS_CTES}
+SHEET_HEADERS_BODY = """
 SELECT a.path, a.sheet_name, CAST(a.col_idx AS INTEGER) AS col_idx, l.Company_name, l.Date, l.Metric
 FROM amount_cols a LEFT JOIN labels l ON l.sid = a.sid AND l.col_idx = a.col_idx
 """
 
+SHEET_HEADERS_SQL = f"WITH {SHEET_CELLS_CTES}\n{SHEET_HEADERS_BODY}"
+
 HEADER_GAPS_SQL = f"""
 WITH {SHEET_CELLS_CTES},
 in_range AS (

@@ -54,8 +54,9 @@ def row_keys(sheet_cells: DataFrame) -> DataFrame:
     )
 
 
-def parse_registered_cells(sheet_cells: DataFrame) -> DataFrame:
-    """Long ledger of cells already tagged with their sheet layout."""
+def parse_registered_cells(sheet_cells: DataFrame, keep_layout: bool = False) -> DataFrame:
+    """Long ledger of cells already tagged with their sheet layout;
+    ``keep_layout`` also keeps the ``layout`` key of each row's sheet."""
     amounts = amount_area(sheet_cells)
     rejected = amounts.where(F.col("state") == "invalid").select(*SHEET_KEY).distinct()
     kept = (
@@ -78,6 +79,7 @@ def parse_registered_cells(sheet_cells: DataFrame) -> DataFrame:
             "Date",
             "Metric",
             amount_from_text("value").alias("Cost"),
+            *(["layout"] if keep_layout else []),
         )
     )
 
@@ -189,3 +191,4 @@ SELECT DISTINCT path, sheet_name, row_idx, label, amount_cells FROM (
 ) r
 WHERE {ACCOUNT_FROM_TEXT_SQL.format(v='label')} IS NULL
 """
+
