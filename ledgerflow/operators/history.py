@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import parse_period
-from ledgerflow.operators.chart import normal_form
+from ledgerflow.operators.chart import ENRICHED_CTE, normal_form
+from ledgerflow.operators.parse import PARSE_CTES
 from ledgerflow.schemas import LEDGER_COLUMNS
 
 
@@ -74,6 +75,14 @@ def ledger_dedup_reruns(ledger: DataFrame) -> DataFrame:
     return untouched.select(*LEDGER_COLUMNS).unionByName(once.select(*LEDGER_COLUMNS))
 
 
+def merge_replace_by_file(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The ledger after a batch replaces, per workbook name, all earlier rows
+    of every ``file_name`` it delivers; other workbooks keep their rows."""
+    delivered = new_rows.select("file_name").distinct()
+    kept = ledger.join(delivered, "file_name", "left_anti").select(*LEDGER_COLUMNS)
+    return kept.unionByName(new_rows.select(*LEDGER_COLUMNS))
+
+
 def date_parse_failures(ledger: DataFrame) -> DataFrame:
     """Raw period labels that do not parse as ``MM/dd/yyyy`` (NULL included),
     with the number of rows carrying each."""
@@ -161,3 +170,10 @@ SELECT count(*) AS row_count,
        count(DISTINCT file_name) AS files
 FROM ledger_history
 """
+
+LEDGER_REPLACE_BY_FILE_SQL = f"""WITH {PARSE_CTES},
+{ENRICHED_CTE}
+SELECT * FROM ledger_history WHERE file_name NOT IN (SELECT file_name FROM enriched)
+UNION ALL
+SELECT * FROM enriched
+"""

@@ -158,8 +158,8 @@ keys AS (
          max(CASE WHEN col_idx = 2 THEN value END) AS Account_name
   FROM c WHERE row_idx > data_start_row AND col_idx <= 2 GROUP BY sid, row_idx
 ),
-parsed AS (
-  SELECT a.path, a.sheet_name, a.row_idx, a.col_idx, a.file_name,
+parsed_sid AS (
+  SELECT a.sid, a.path, a.sheet_name, a.row_idx, a.col_idx, a.file_name,
          {ACCOUNT_FROM_TEXT_SQL.format(v='k.acct')} AS Account_number,
          k.Account_name, l.Company_name, l.Date, l.Metric,
          TRY_CAST(a.value AS DECIMAL(28,10)) AS Cost
@@ -168,7 +168,8 @@ parsed AS (
   LEFT JOIN labels l ON l.sid = a.sid AND l.col_idx = a.col_idx
   WHERE a.state = 'number'
     AND a.sid NOT IN (SELECT sid FROM amounts WHERE state = 'invalid')
-)"""
+),
+parsed AS (SELECT * EXCLUDE (sid) FROM parsed_sid)"""
 
 PARSE_TRIAL_BALANCE_SQL = f"WITH {PARSE_CTES}\nSELECT * FROM parsed"
 
