@@ -48,10 +48,13 @@ def cells_of_registered_sheets(manifest: DataFrame, cells: DataFrame) -> DataFra
     return cells.join(registered_sheets(manifest), ["path", "sheet_name"])
 
 
-def amount_bounds(sheet_cells: DataFrame) -> DataFrame:
-    """Per registered sheet, ``last_col``: the last column with a company-row cell."""
+def amount_bounds(sheet_cells: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Per registered sheet, ``last_col``: the last column with a company-row
+    cell. Only columns from 3 on matter (amount columns are 3..last_col), so
+    the bound is taken from the per-column label aggregate, which is small."""
+    labels = column_labels(sheet_cells) if labels is None else labels
     return (
-        sheet_cells.where(F.col("row_idx") == F.col("company_names_row"))
+        labels.where(F.col("has_company"))
         .groupBy(*SHEET_KEY)
         .agg(F.max("col_idx").alias("last_col"))
     )

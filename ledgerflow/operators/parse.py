@@ -11,7 +11,7 @@ rejected as a whole, without stopping the other sheets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.cells import (
@@ -28,10 +28,10 @@ from ledgerflow.operators.layout import (
 )
 
 
-def amount_area(sheet_cells: DataFrame) -> DataFrame:
+def amount_area(sheet_cells: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """Body cells (below the caption row) of the amount columns, each with its
     ``state``: ``number``, ``missing`` or ``invalid``."""
-    bounds = amount_bounds(sheet_cells)
+    bounds = amount_bounds(sheet_cells) if bounds is None else bounds
     return (
         sheet_cells.where(
             (F.col("row_idx") > F.col("data_start_row")) & (F.col("col_idx") >= 3))
@@ -41,32 +41,39 @@ def amount_area(sheet_cells: DataFrame) -> DataFrame:
     )
 
 
-def row_keys(sheet_cells: DataFrame) -> DataFrame:
-    """Column-1 and column-2 text of every body row."""
-    return (
-        sheet_cells.where(
-            (F.col("row_idx") > F.col("data_start_row")) & (F.col("col_idx") <= 2))
-        .groupBy(*SHEET_KEY, "row_idx")
-        .agg(
-            F.max(F.when(F.col("col_idx") == 1, F.col("value"))).alias("_account_text"),
-            F.max(F.when(F.col("col_idx") == 2, F.col("value"))).alias("Account_name"),
-        )
-    )
-
-
 def parse_registered_cells(sheet_cells: DataFrame, keep_layout: bool = False) -> DataFrame:
     """Long ledger of cells already tagged with their sheet layout;
-    ``keep_layout`` also keeps the ``layout`` key of each row's sheet."""
-    amounts = amount_area(sheet_cells)
-    rejected = amounts.where(F.col("state") == "invalid").select(*SHEET_KEY).distinct()
-    kept = (
-        amounts.where(F.col("state") == "number")
+    ``keep_layout`` also keeps the ``layout`` key of each row's sheet.
+
+    The cell table is read three times: header rows (labels and column
+    bounds), the amount area (sheets to reject) and the body. Each body
+    row's account and name reach its amount cells through a window over the
+    row, a group bounded by the sheet's width.
+    """
+    labels = column_labels(sheet_cells)
+    bounds = amount_bounds(sheet_cells, labels)
+    rejected = (
+        amount_area(sheet_cells, bounds).where(F.col("state") == "invalid")
+        .select(*SHEET_KEY).distinct()
+    )
+    col = F.col("col_idx")
+    body = (
+        sheet_cells.where(F.col("row_idx") > F.col("data_start_row"))
+        .join(bounds, SHEET_KEY)
         .join(rejected, SHEET_KEY, "left_anti")
-        .select(*SHEET_KEY, "row_idx", "col_idx", "value")
+        .where((col <= 2) | ((col <= F.col("last_col")) & (F.col("kind") == "number")))
+    )
+    # Cluster by row explicitly: a join on the sheet key alone would otherwise
+    # satisfy the window's distribution and keep a whole sheet in one task.
+    row = Window.partitionBy(*SHEET_KEY, "row_idx")
+    amounts = (
+        body.repartition(*SHEET_KEY, "row_idx")
+        .withColumn("_account_text", F.max(F.when(col == 1, F.col("value"))).over(row))
+        .withColumn("Account_name", F.max(F.when(col == 2, F.col("value"))).over(row))
+        .where(col >= 3)
     )
     return (
-        kept.join(row_keys(sheet_cells), [*SHEET_KEY, "row_idx"], "left")
-        .join(column_labels(sheet_cells), [*SHEET_KEY, "col_idx"], "left")
+        amounts.join(labels, [*SHEET_KEY, "col_idx"], "left")
         .select(
             "path",
             "sheet_name",
