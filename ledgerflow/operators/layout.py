@@ -13,39 +13,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.cells import label_text
-
-# Identity of one registered sheet layout. ``layout`` renders the four layout
-# numbers as text so that a NULL row number still joins (NULL-safe by value).
-SHEET_KEY = ["path", "sheet_name", "file_name", "layout"]
+from ledgerflow.functions.cells import amount_cell_state, label_text
+
+# Identity of one registered sheet layout inside the jobs: two 64-bit hashes
+# of (path, sheet_name, file_name, layout), a 128-bit key whose collision
+# odds are negligible even for billions of sheets. Cells carry this compact
+# key through shuffles instead of four long strings; the names are joined
+# back from the registry at the end.
+SHEET_KEY = ["sheet_key", "sheet_key2"]
+SHEET_NAMES = ["path", "sheet_name", "file_name", "layout"]
 LAYOUT_COLUMNS = ["company_names_row", "date_row", "metric_row", "data_start_row"]
 
 
+def sheet_key_columns() -> list[F.Column]:
+    """The two key hashes, from columns ``path``, ``sheet_name``,
+    ``file_name`` and ``layout``."""
+    names = [F.col(c) for c in SHEET_NAMES]
+    return [F.xxhash64(*names).alias("sheet_key"),
+            F.xxhash64(F.lit("sheet"), *names).alias("sheet_key2")]
+
+
+def layout_text() -> F.Column:
+    """The four layout row numbers as text; NULL-safe when used as a key."""
+    return F.format_string("%s,%s,%s,%s", *LAYOUT_COLUMNS)
+
+
 def registered_sheets(manifest: DataFrame) -> DataFrame:
-    """Distinct registered sheet layouts with the workbook path.
+    """Distinct registered sheet layouts with the workbook path and sheet key.
 
     ``path`` is ``file_path + '/' + file_name`` and is NULL when either part
     is NULL, so such rows match no cells.
     """
-    return (
-        manifest.select(
-            F.concat(F.col("file_path"), F.lit("/"), F.col("file_name")).alias("path"),
-            "sheet_name",
-            "file_name",
-            F.format_string("%s,%s,%s,%s", *LAYOUT_COLUMNS).alias("layout"),
-            *LAYOUT_COLUMNS,
-        )
-        .dropDuplicates()
-    )
+    distinct = manifest.select(
+        F.concat(F.col("file_path"), F.lit("/"), F.col("file_name")).alias("path"),
+        "sheet_name",
+        "file_name",
+        layout_text().alias("layout"),
+        *LAYOUT_COLUMNS,
+    ).dropDuplicates()
+    return distinct.select(*sheet_key_columns(), *distinct.columns)
 
 
 def cells_of_registered_sheets(manifest: DataFrame, cells: DataFrame) -> DataFrame:
-    """Cells of every registered sheet, each carrying its sheet's layout.
+    """Cells of every registered sheet, keyed by sheet and carrying its layout.
 
     The registry is far smaller than the cells; the planner broadcasts it
     when its measured size allows and shuffles both sides otherwise.
     """
-    return cells.join(registered_sheets(manifest), ["path", "sheet_name"])
+    sheets = registered_sheets(manifest)
+    return cells.join(sheets, ["path", "sheet_name"]).select(
+        *SHEET_KEY, *LAYOUT_COLUMNS, "row_idx", "col_idx", "kind", "value")
+
+
+def with_sheet_names(df: DataFrame, manifest: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Attach the registry's ``names`` (default path and sheet_name) to rows
+    keyed by sheet; one registry row per key, so rows are never multiplied."""
+    registry = registered_sheets(manifest).select(*SHEET_KEY, *(names or ["path", "sheet_name"]))
+    return df.join(registry, SHEET_KEY)
 
 
 def amount_bounds(sheet_cells: DataFrame, labels: DataFrame | None = None) -> DataFrame:
@@ -61,13 +85,19 @@ def amount_bounds(sheet_cells: DataFrame, labels: DataFrame | None = None) -> Da
 
 
 def column_labels(sheet_cells: DataFrame) -> DataFrame:
-    """Company, date and metric label of every column from 3 on that has a
-    header cell, plus whether each of the three header cells exists."""
+    """Per column from 3 on of every registered sheet: its company, date and
+    metric labels, whether each of the three header cells exists, and whether
+    a body cell of the column holds an invalid amount (``has_invalid``).
+
+    One aggregation over the cells serves labels, column bounds and sheet
+    rejection alike, so those share a single pass over the cell table.
+    """
     row = F.col("row_idx")
-    header = sheet_cells.where(
-        (F.col("col_idx") >= 3)
-        & row.isin(F.col("company_names_row"), F.col("date_row"), F.col("metric_row"))
-    ).withColumn("_label", label_text("kind", "value"))
+    in_header = row.isin(F.col("company_names_row"), F.col("date_row"), F.col("metric_row"))
+    invalid = (row > F.col("data_start_row")) & (amount_cell_state("kind", "value") == "invalid")
+    cells = sheet_cells.where((F.col("col_idx") >= 3) & (in_header | invalid)).select(
+        *SHEET_KEY, "col_idx", "row_idx", "company_names_row", "date_row", "metric_row",
+        label_text("kind", "value").alias("_label"), invalid.alias("_invalid"))
 
     def pick(row_col: str) -> F.Column:
         return F.max(F.when(row == F.col(row_col), F.col("_label")))
@@ -75,13 +105,14 @@ def column_labels(sheet_cells: DataFrame) -> DataFrame:
     def present(row_col: str) -> F.Column:
         return F.count_if(row == F.col(row_col)) > 0
 
-    return header.groupBy(*SHEET_KEY, "col_idx").agg(
+    return cells.groupBy(*SHEET_KEY, "col_idx").agg(
         pick("company_names_row").alias("Company_name"),
         pick("date_row").alias("Date"),
         pick("metric_row").alias("Metric"),
         present("company_names_row").alias("has_company"),
         present("date_row").alias("has_date"),
         present("metric_row").alias("has_metric"),
+        F.bool_or(F.col("_invalid")).alias("has_invalid"),
     )
 
 
@@ -102,11 +133,9 @@ def sheet_headers(manifest: DataFrame, cells: DataFrame) -> DataFrame:
     last company label are not listed.
     """
     sc = cells_of_registered_sheets(manifest, cells)
-    return (
-        amount_columns(sc)
-        .join(column_labels(sc), [*SHEET_KEY, "col_idx"], "left")
-        .select("path", "sheet_name", "col_idx", "Company_name", "Date", "Metric")
-    )
+    headers = amount_columns(sc).join(column_labels(sc), [*SHEET_KEY, "col_idx"], "left")
+    return with_sheet_names(headers, manifest).select(
+        "path", "sheet_name", "col_idx", "Company_name", "Date", "Metric")
 
 
 def header_gaps(manifest: DataFrame, cells: DataFrame) -> DataFrame:
@@ -120,16 +149,19 @@ def header_gaps(manifest: DataFrame, cells: DataFrame) -> DataFrame:
         F.when(~F.coalesce(F.col("has_date"), F.lit(False)), F.lit("no_date")),
         F.when(~F.coalesce(F.col("has_metric"), F.lit(False)), F.lit("no_metric")),
     )))
-    gaps = in_range.select("path", "sheet_name", "col_idx", issue.alias("issue"))
+    gaps = in_range.select(*SHEET_KEY, "col_idx", issue.alias("issue"))
 
-    bounds = amount_bounds(sc)
+    bounds = amount_bounds(sc, labels)
     unlabelled = (
         sc.where(F.col("row_idx") > F.col("data_start_row"))
         .join(bounds, SHEET_KEY, "left")
         .where(F.col("col_idx") > F.greatest(F.coalesce(F.col("last_col"), F.lit(2)), F.lit(2)))
-        .select("path", "sheet_name", "col_idx", F.lit("unlabelled_column").alias("issue"))
+        .select(*SHEET_KEY, "col_idx", F.lit("unlabelled_column").alias("issue"))
+        .distinct()
     )
-    return gaps.unionByName(unlabelled).dropDuplicates()
+    issues = gaps.unionByName(unlabelled)
+    return with_sheet_names(issues, manifest).select(
+        "path", "sheet_name", "col_idx", "issue").dropDuplicates()
 
 
 # Reference SQL (DuckDB) over the tables registered as views. The fragments

@@ -11,6 +11,7 @@ rejected as a whole, without stopping the other sheets.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from ledgerflow.operators.layout import (
     amount_bounds,
     cells_of_registered_sheets,
     column_labels,
+    registered_sheets,
+    with_sheet_names,
 )
 
 
@@ -41,19 +44,25 @@ def amount_area(sheet_cells: DataFrame, bounds: DataFrame | None = None) -> Data
     )
 
 
-def parse_registered_cells(sheet_cells: DataFrame, keep_layout: bool = False) -> DataFrame:
-    """Long ledger of cells already tagged with their sheet layout;
-    ``keep_layout`` also keeps the ``layout`` key of each row's sheet.
+def parse_registered_cells(sheet_cells: DataFrame, sheets: DataFrame,
+                           keep_key: bool = False) -> DataFrame:
+    """Long ledger of cells already tagged with their sheet key and layout;
+    ``sheets`` is the registry (:func:`registered_sheets`) giving each key its
+    path, sheet and file name. ``keep_key`` also keeps the sheet key.
 
-    The cell table is read three times: header rows (labels and column
-    bounds), the amount area (sheets to reject) and the body. Each body
+    The cell table is read twice: once for the per-column aggregate (labels,
+    column bounds and sheets to reject) and once for the body. Each body
     row's account and name reach its amount cells through a window over the
     row, a group bounded by the sheet's width.
     """
-    labels = column_labels(sheet_cells)
+    # The per-column table is about one row per column of each sheet (far
+    # smaller than the cells); persisting it lets its four consumers share one
+    # pass over the cell table instead of each re-reading it.
+    labels = column_labels(sheet_cells).persist(StorageLevel.MEMORY_AND_DISK)
     bounds = amount_bounds(sheet_cells, labels)
     rejected = (
-        amount_area(sheet_cells, bounds).where(F.col("state") == "invalid")
+        labels.join(bounds, SHEET_KEY)
+        .where(F.col("has_invalid") & (F.col("col_idx") <= F.col("last_col")))
         .select(*SHEET_KEY).distinct()
     )
     col = F.col("col_idx")
@@ -72,8 +81,10 @@ def parse_registered_cells(sheet_cells: DataFrame, keep_layout: bool = False) ->
         .withColumn("Account_name", F.max(F.when(col == 2, F.col("value"))).over(row))
         .where(col >= 3)
     )
+    names = sheets.select(*SHEET_KEY, "path", "sheet_name", "file_name")
     return (
         amounts.join(labels, [*SHEET_KEY, "col_idx"], "left")
+        .join(names, SHEET_KEY)
         .select(
             "path",
             "sheet_name",
@@ -86,7 +97,7 @@ def parse_registered_cells(sheet_cells: DataFrame, keep_layout: bool = False) ->
             "Date",
             "Metric",
             amount_from_text("value").alias("Cost"),
-            *(["layout"] if keep_layout else []),
+            *(SHEET_KEY if keep_key else []),
         )
     )
 
@@ -98,13 +109,15 @@ def parse_trial_balance(manifest: DataFrame, cells: DataFrame) -> DataFrame:
     Account_name, Company_name, Date, Metric, Cost. Zero amounts, NULL
     accounts and ``Total`` rows are kept; filtering is the enrichment's job.
     """
-    return parse_registered_cells(cells_of_registered_sheets(manifest, cells))
+    return parse_registered_cells(cells_of_registered_sheets(manifest, cells),
+                                  registered_sheets(manifest))
 
 
 def rejected_sheets(manifest: DataFrame, cells: DataFrame) -> DataFrame:
     """Registered sheets (path, sheet_name) holding an invalid amount cell."""
     amounts = amount_area(cells_of_registered_sheets(manifest, cells))
-    return amounts.where(F.col("state") == "invalid").select("path", "sheet_name").distinct()
+    rejected = amounts.where(F.col("state") == "invalid").select(*SHEET_KEY).distinct()
+    return with_sheet_names(rejected, manifest).select("path", "sheet_name").distinct()
 
 
 def bad_amount_cells(manifest: DataFrame, cells: DataFrame) -> DataFrame:
@@ -112,7 +125,7 @@ def bad_amount_cells(manifest: DataFrame, cells: DataFrame) -> DataFrame:
     (read as no amount) or ``invalid`` (rejects the whole sheet)."""
     amounts = amount_area(cells_of_registered_sheets(manifest, cells))
     return (
-        amounts.where(F.col("kind") != "number")
+        with_sheet_names(amounts.where(F.col("kind") != "number"), manifest)
         .select(
             "path", "sheet_name", "row_idx", "col_idx", "kind", "value",
             F.when(F.col("state") == "missing", F.lit("missing"))
@@ -139,7 +152,7 @@ def skipped_body_rows(manifest: DataFrame, cells: DataFrame) -> DataFrame:
         )
     )
     return (
-        rows.where(account_number_from_text("label").isNull())
+        with_sheet_names(rows.where(account_number_from_text("label").isNull()), manifest)
         .select("path", "sheet_name", "row_idx", "label", "amount_cells")
         .dropDuplicates()
     )
