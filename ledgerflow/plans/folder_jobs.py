@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import batch, chart, history, layout, parse, profile, reconcile, reports, star
 from ledgerflow.plans import ingest
-from ledgerflow.session import run_folder
+from ledgerflow.session import run_folder, stage_table
 from ledgerflow.sources import sinks
 from ledgerflow.sources.tables import TableFolder
 
@@ -27,6 +27,12 @@ def _long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.parse_trial_balance(t.manifest(), t.cells())
 
 
+def _long_materialised(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The long ledger written once to the shared checkpoint folder, for
+    reports that read it several times (each would otherwise parse again)."""
+    return stage_table(_long(spark, tables_dir), "long_ledger")
+
+
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return chart.enrich_ledger(parse.parse_trial_balance(t.manifest(), t.cells()), t.chart())
@@ -124,7 +130,7 @@ def category_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Profile and reconciliation of the new batch ---------------------------------
 
 def profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.profile_report(_long(spark, tables_dir))
+    return profile.profile_report(_long_materialised(spark, tables_dir))
 
 
 def missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +170,7 @@ def company_net_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.profile_by_file(_long(spark, tables_dir))
+    return profile.profile_by_file(_long_materialised(spark, tables_dir))
 
 
 def account_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,7 +231,7 @@ def ledger_dedup_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _seed_ledger_table(spark, t, "dedup-reruns")
     stored = sinks.read_ledger_table(spark, path)
     reruns = history.duplicate_loads(stored).select("file_name")
-    cleaned = stored.join(reruns, "file_name", "left_semi").dropDuplicates().checkpoint(eager=True)
+    cleaned = stage_table(stored.join(reruns, "file_name", "left_semi").dropDuplicates(), "reruns")
     sinks.replace_ledger_files(cleaned, path)
     return sinks.read_ledger_table(spark, path)
 

@@ -61,3 +61,16 @@ def broadcast_if_at_most(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh folder under the shared
+    checkpoint folder and return it read back.
+
+    This cuts lineage like a checkpoint, survives executor loss (the data is
+    on shared storage, not on executors), and later readers get columnar
+    scans with pruning instead of recomputing the plan.
+    """
+    path = f"{run_folder(df.sparkSession, 'stage')}/{label}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

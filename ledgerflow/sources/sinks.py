@@ -46,16 +46,24 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet",
     return observed_rows(obs)
 
 
+def _clustered_by_workbook(df: DataFrame) -> DataFrame:
+    """Cluster rows by workbook before a partitioned write, so each workbook
+    is written as few files; adaptive execution still splits a workbook too
+    large for one task and merges small ones (a rebalance, not a plain
+    repartition)."""
+    return df.select(*LEDGER_COLUMNS).hint("rebalance", LEDGER_PARTITION)
+
+
 def append_ledger(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Append enriched rows to the ledger table (partitioned by workbook)."""
-    return append_table(df.select(*LEDGER_COLUMNS), path, fmt, [LEDGER_PARTITION])
+    return append_table(_clustered_by_workbook(df), path, fmt, [LEDGER_PARTITION])
 
 
 def replace_ledger_files(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Replace, per workbook, the ledger rows of every ``file_name`` present in
     ``df``; other workbooks keep their rows. Each workbook's rows are swapped
     all at once at commit (dynamic partition overwrite)."""
-    df, obs = counted(df.select(*LEDGER_COLUMNS), f"replace:{path}")
+    df, obs = counted(_clustered_by_workbook(df), f"replace:{path}")
     (df.write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(LEDGER_PARTITION).save(path))
@@ -87,9 +95,10 @@ def write_ledger_exports(long_ledger: DataFrame, manifest: DataFrame, export_roo
     Data sets live under ``export_root`` partitioned by ``output_csv``
     (``<export_root>/output_csv=<escaped value>/part-*.csv``), each part with
     a header using the manifest's key column names. One write runs per
-    distinct pair of key column names (normally one); rows are range
-    partitioned by export and position, so a very large sheet is written by
-    many tasks. Returns ``(output_csv, names)`` of the written exports.
+    distinct pair of key column names (normally one); rows are rebalanced by
+    export, so each export is written as few files while a very large sheet
+    is still split over several tasks. Returns ``(output_csv, names)`` of the
+    written exports.
     """
     targets = (
         manifest.where(F.col("output_csv").isNotNull())
@@ -105,7 +114,7 @@ def write_ledger_exports(long_ledger: DataFrame, manifest: DataFrame, export_roo
                       & F.col("second_col_name").eqNullSafe(second))
         part = (
             rows.where(same_names)
-            .repartitionByRange("output_csv", "row_idx", "col_idx")
+            .hint("rebalance", "output_csv")
             .sortWithinPartitions("output_csv", "row_idx", "col_idx")
             .select(F.col("Account_number").alias(first or "_c0"),
                     F.col("Account_name").alias(second or "_c1"),
