@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import batch, chart, history, layout, parse, profile, reconcile, reports, star
+from ledgerflow.operators import batch, chart, history, layout, parse, profile, reconcile, reports, review, star
 from ledgerflow.plans import ingest
 from ledgerflow.session import run_folder, stage_table
 from ledgerflow.sources import sinks
@@ -371,3 +371,20 @@ def star_schema_from_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
                         f"{folder}/exports", ledger_path)
     ledger = sinks.read_ledger_table(spark, ledger_path)
     return ingest.build_star_schema(spark, ledger, f"{folder}/star")
+
+
+# Review aids ------------------------------------------------------------------
+
+def gl_category_suggest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category suggestions for the batch's income and expense accounts that
+    are missing from the chart, from the nearest charted account numbers."""
+    t = _tables(spark, tables_dir)
+    long = parse.parse_trial_balance(t.manifest(), t.cells())
+    return review.category_suggestions_for_batch(chart.unmapped_accounts(long, t.chart()), t.chart())
+
+
+def balance_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Period balances of the new batch scored against each company and
+    account's balance profile learned from the accumulated ledger."""
+    t = _tables(spark, tables_dir)
+    return review.balance_anomalies(review.balance_profile(t.ledger()), _enriched(spark, tables_dir))

@@ -1,7 +1,8 @@
 """Pairs of (job over a table folder, reference SQL) checked against DuckDB."""
 
-from ledgerflow.operators import batch, chart, history, layout, parse, profile, reconcile, reports, star
+from ledgerflow.operators import batch, chart, history, layout, parse, profile, reconcile, reports, review, star
 from ledgerflow.plans import folder_jobs as jobs
+from ledgerflow.plans import ingest
 
 SQL_CASES = {
     "parse_trial_balance": (jobs.parse_trial_balance, parse.PARSE_TRIAL_BALANCE_SQL),
@@ -55,4 +56,12 @@ SQL_CASES = {
     "dim_date": (jobs.dim_date, star.DIM_DATE_SQL),
     "fact_ledger": (jobs.fact_ledger, star.FACT_LEDGER_SQL),
     "fact_ledger_with_keys": (jobs.fact_ledger_with_keys, star.FACT_LEDGER_WITH_KEYS_SQL),
+    "balance_anomaly_model": (jobs.balance_anomaly_model, review.BALANCE_ANOMALY_MODEL_SQL),
+    "ledger_replace_by_file": (jobs.ledger_replace_by_file, history.LEDGER_REPLACE_BY_FILE_SQL),
+    "dim_company_upsert": (jobs.dim_company_upsert, star.DIM_COMPANY_UPSERT_SQL),
+    "fact_ledger_append": (jobs.fact_ledger_append, star.FACT_LEDGER_APPEND_SQL),
+    "batch_ingest": (jobs.batch_ingest, ingest.BATCH_INGEST_SQL),
+    "ledger_csv_export": (jobs.ledger_csv_export, ingest.LEDGER_CSV_EXPORT_SQL),
+    "star_schema_from_batch": (jobs.star_schema_from_batch, ingest.STAR_SCHEMA_FROM_BATCH_SQL),
+    "build_star_schema": (jobs.build_star_schema, ingest.BUILD_STAR_SCHEMA_SQL),
 }
