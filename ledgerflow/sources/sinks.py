@@ -131,3 +131,23 @@ def read_ledger_export(spark: SparkSession, export_root: str, output_csv: str) -
     reader = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
     df = reader.option("basePath", export_root).csv(export_root)
     return df.where(F.col("output_csv") == output_csv).drop("output_csv")
+
+
+def append_catalog_table(df: DataFrame, name: str, fmt: str | None = None) -> int:
+    """Append rows to a catalog table, creating it when missing."""
+    df, obs = counted(df, f"append:{name}")
+    writer = df.write.mode("append")
+    if fmt:
+        writer = writer.format(fmt)
+    writer.saveAsTable(name)
+    return observed_rows(obs)
+
+
+def overwrite_catalog_table(df: DataFrame, name: str, fmt: str | None = None) -> int:
+    """Replace a catalog table's rows and schema."""
+    df, obs = counted(df, f"overwrite:{name}")
+    writer = df.write.mode("overwrite").option("overwriteSchema", "true")
+    if fmt:
+        writer = writer.format(fmt)
+    writer.saveAsTable(name)
+    return observed_rows(obs)

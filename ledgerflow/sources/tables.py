@@ -53,3 +53,25 @@ class TableFolder:
     def ledger(self) -> DataFrame:
         """The accumulated enriched ledger (``ledger_history``)."""
         return read_parquet(self.spark, self.path("ledger_history"), LEDGER_SCHEMA)
+
+
+def read_catalog_table(spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read a catalog table (``catalog.schema.table``), projected to ``schema``'s
+    columns when given, so a deployment that registers its tables in a catalog
+    can feed the same operators."""
+    df = spark.table(name)
+    return df.select(*[f.name for f in schema.fields]) if schema else df
+
+
+def read_chart_csv(spark: SparkSession, path: str, schema: StructType | None = CHART_SCHEMA) -> DataFrame:
+    """Read the account chart from CSV with a header.
+
+    Fields may be quoted and contain commas; a doubled quote inside a quoted
+    field is a quote. Text is kept exactly (no trimming). With ``schema=None``
+    the column types are inferred instead of declared.
+    """
+    reader = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+              .option("mode", "FAILFAST"))
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    return reader.csv(path)
