@@ -43,19 +43,30 @@ def read_ledger_stream(spark: SparkSession, ledger_folder: str,
     return reader.parquet(ledger_folder)
 
 
+# A micro-batch lists at most this many workbooks as a literal filter; larger
+# batches (a first run over a full folder) use a semi-join instead.
+LITERAL_PATHS_LIMIT = 10000
+
+
 def arrived_sheets(arrivals: DataFrame, manifest: DataFrame, cells: DataFrame
                    ) -> tuple[DataFrame, DataFrame]:
     """Manifest rows and cells restricted to the workbooks in ``arrivals``.
 
-    A micro-batch lists few workbooks, so the semi-joins let the planner
-    broadcast the arrival list and prune the cell scan to those paths.
+    A micro-batch lists few workbooks (bounded by the trigger's file limit),
+    so their paths become a literal ``path IN (...)`` filter that reaches the
+    cell table's Parquet scan and skips row groups of other workbooks. Above
+    ``LITERAL_PATHS_LIMIT`` paths the restriction is a semi-join.
     """
     paths = arrivals.select("path").distinct()
+    listed = paths.limit(LITERAL_PATHS_LIMIT + 1).collect()
     registered = manifest.withColumn(
         "path", F.concat(F.col("file_path"), F.lit("/"), F.col("file_name")))
-    arrived_manifest = registered.join(paths, "path", "left_semi").drop("path")
-    arrived_cells = cells.join(paths, "path", "left_semi")
-    return arrived_manifest, arrived_cells
+    if len(listed) <= LITERAL_PATHS_LIMIT:
+        names = [r["path"] for r in listed]
+        return (registered.where(F.col("path").isin(names)).drop("path"),
+                cells.where(F.col("path").isin(names)))
+    return (registered.join(paths, "path", "left_semi").drop("path"),
+            cells.join(paths, "path", "left_semi"))
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
