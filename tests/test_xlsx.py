@@ -71,3 +71,49 @@ def test_parallel_scan_skips_unreadable_files(spark, tmp_path):
     assert len(cells) == 11 and all(r.path.endswith("good.xlsx") for r in cells)
     listing = {r.file_name: r.sheet_names for r in list_workbooks(spark, str(tmp_path)).collect()}
     assert listing == {"good.xlsx": ["TB"], "bad.xlsx": None}
+
+
+def _letters(n):
+    s = ""
+    while n:
+        n, r = divmod(n - 1, 26)
+        s = chr(65 + r) + s
+    return s
+
+
+def write_grid(path, sheet_name, grid):
+    """A one-sheet workbook of ``(row, col, kind, value)`` cells (inline
+    strings and numbers), made up for the test."""
+    rows = {}
+    for r, c, kind, v in grid:
+        ref = f"{_letters(c)}{r}"
+        cell = (f'<c r="{ref}"><v>{v}</v></c>' if kind == "number"
+                else f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{v}</t></is></c>')
+        rows.setdefault(r, []).append(cell)
+    body = "".join(f'<row r="{r}">{"".join(cs)}</row>' for r, cs in sorted(rows.items()))
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+                                      f'<sheet name="{sheet_name}" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Type="x" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml",
+                   f'<worksheet xmlns="{MAIN}"><sheetData>{body}</sheetData></worksheet>')
+
+
+def test_workbook_to_long_ledger(spark, tmp_path):
+    from ledgerflow.operators.parse import parse_trial_balance
+    from ledgerflow.schemas import MANIFEST_SCHEMA
+    from tests.test_golden import GRID
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    write_grid(folder / "tb q1.xlsx", "TB", GRID)
+    cells = read_workbook_cells(spark, str(folder))
+    (listed,) = list_workbooks(spark, str(folder)).collect()
+    manifest = spark.createDataFrame(
+        [(listed.file_path, listed.file_name, "TB", 2, 3, 4, 5, "Account_number", "Account_name", None)],
+        MANIFEST_SCHEMA)
+    long = parse_trial_balance(manifest, cells).collect()
+    assert len(long) == 13
+    assert sum(r.Cost for r in long if r.Company_name == "All Locations") == -216.5
