@@ -81,10 +81,17 @@ def parse_registered_cells(sheet_cells: DataFrame, sheets: DataFrame,
         .withColumn("Account_name", F.max(F.when(col == 2, F.col("value"))).over(row))
         .where(col >= 3)
     )
+    # One small directory row per amount column: its labels and its sheet's
+    # names, so the amount cells need a single join to get both.
     names = sheets.select(*SHEET_KEY, "path", "sheet_name", "file_name")
-    return (
-        amounts.join(labels, [*SHEET_KEY, "col_idx"], "left")
+    directory = (
+        bounds.select(*SHEET_KEY, F.explode(F.sequence(F.lit(3), F.col("last_col"))).alias("col_idx"))
+        .join(labels.select(*SHEET_KEY, "col_idx", "Company_name", "Date", "Metric"),
+              [*SHEET_KEY, "col_idx"], "left")
         .join(names, SHEET_KEY)
+    )
+    return (
+        amounts.join(directory, [*SHEET_KEY, "col_idx"])
         .select(
             "path",
             "sheet_name",
