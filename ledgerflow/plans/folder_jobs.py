@@ -317,16 +317,15 @@ def fact_ledger_with_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_company_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the batch's new companies into the stored company dimension."""
+    """Merge the batch's new companies into the stored company dimension:
+    new members are appended after the largest stored id."""
     t = _tables(spark, tables_dir)
-    folder = run_folder(spark, "star")
-    stored_path = f"{folder}/dim_company"
+    stored_path = f"{run_folder(spark, 'star')}/dim_company"
     sinks.overwrite_table(star.dim_company(t.ledger()), stored_path)
     stored = spark.read.parquet(stored_path)
-    merged = star.dim_company_upsert(stored, _enriched(spark, tables_dir))
-    new_path = f"{folder}/dim_company_v2"
-    sinks.overwrite_table(merged, new_path)
-    return spark.read.parquet(new_path)
+    added = stage_table(star.new_company_members(stored, _enriched(spark, tables_dir)), "new_companies")
+    sinks.append_table(added, stored_path)
+    return spark.read.parquet(stored_path)
 
 
 def fact_ledger_append(spark: SparkSession, tables_dir: str) -> DataFrame:

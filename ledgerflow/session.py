@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins from
@@ -74,3 +74,12 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
     path = f"{run_folder(df.sparkSession, 'stage')}/{label}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stage_table_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like :func:`stage_table`, also returning the row count, which is
+    gathered while writing (no extra pass)."""
+    obs = Observation(f"stage:{label}")
+    path = f"{run_folder(df.sparkSession, 'stage')}/{label}"
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return df.sparkSession.read.parquet(path), int(obs.get["rows"])
