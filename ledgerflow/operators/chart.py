@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.parse import PARSE_CTES
 from ledgerflow.schemas import ACCOUNT_HIGH, ACCOUNT_LOW, LEDGER_COLUMNS
+from ledgerflow.session import broadcast_if_at_most
+
+# Largest deduplicated chart broadcast to the ledger side; a larger chart is
+# joined with a shuffle instead.
+CHART_BROADCAST_ROWS = 1_000_000
 
 # Leading and trailing white space, as removed before comparing labels.
 EDGE_SPACE_REGEX = r"^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+$"
@@ -55,13 +60,15 @@ def enrich_ledger(long_ledger: DataFrame, chart: DataFrame, low: int = ACCOUNT_L
     the deduplicated chart (NULL when unmapped) and keep the workbook name.
 
     The chart side has one row per account, so the left join never multiplies
-    rows. It is small and bounded by the chart, and the planner broadcasts it
-    by its measured size. ``keep`` names extra input columns to carry along.
+    rows. It is broadcast when its row count is checked to be at most
+    ``CHART_BROADCAST_ROWS``, and shuffled otherwise. ``keep`` names extra
+    input columns to carry along.
     """
     extra = [c for c in (keep or []) if c not in LEDGER_COLUMNS]
+    categories = broadcast_if_at_most(account_categories(chart), CHART_BROADCAST_ROWS)
     return (
         income_expense(long_ledger, low, high)
-        .join(account_categories(chart), "Account_number", "left")
+        .join(categories, "Account_number", "left")
         .select(*LEDGER_COLUMNS, *extra)
     )
 
@@ -121,7 +128,9 @@ def category_case_variants(chart: DataFrame) -> DataFrame:
 def category_drift(ledger: DataFrame, chart: DataFrame) -> DataFrame:
     """Accounts whose stored rows carry a category other than the one the
     current chart assigns (NULL equal to NULL)."""
-    current = account_categories(chart).withColumnRenamed("GL_Category", "current_category")
+    current = broadcast_if_at_most(
+        account_categories(chart).withColumnRenamed("GL_Category", "current_category"),
+        CHART_BROADCAST_ROWS)
     stale = ~F.col("GL_Category").eqNullSafe(F.col("current_category"))
     return (
         ledger.select("Account_number", "GL_Category")

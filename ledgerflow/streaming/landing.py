@@ -73,9 +73,14 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
 
+def _trigger(writer, available_now: bool, interval: str):
+    """Process what is available and stop, or keep running every ``interval``."""
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+
+
 def start_incremental_ingest(listing: DataFrame, manifest: DataFrame, cells: DataFrame,
                              chart: DataFrame, ledger_folder: str, checkpoint: str,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Ingest workbooks as their listing rows arrive: parse and enrich each
     arrival's registered sheets and append the rows to ``ledger_folder``."""
     dedup_manifest = manifest.dropDuplicates()
@@ -86,13 +91,12 @@ def start_incremental_ingest(listing: DataFrame, manifest: DataFrame, cells: Dat
         _write_batch(rows, ledger_folder, batch_id)
 
     writer = listing.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _trigger(writer, available_now, interval).start()
 
 
 def start_sheet_mismatch_alerts(listing: DataFrame, manifest: DataFrame, cells: DataFrame,
                                 alerts_folder: str, checkpoint: str,
-                                available_now: bool = True) -> StreamingQuery:
+                                available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Check each arriving workbook's consolidation per sheet, date, metric and
     account, and append the failing lines to ``alerts_folder``."""
     dedup_manifest = manifest.dropDuplicates()
@@ -103,12 +107,11 @@ def start_sheet_mismatch_alerts(listing: DataFrame, manifest: DataFrame, cells:
         _write_batch(alerts, alerts_folder, batch_id)
 
     writer = listing.writeStream.foreachBatch(check).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _trigger(writer, available_now, interval).start()
 
 
 def start_company_totals(ledger_rows: DataFrame, totals_folder: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Running net amount and row count per company (NULL included) over an
     append-only stream of ledger rows; the state lives in the checkpoint and
     each micro-batch republishes the full, bounded per-company table."""
@@ -120,8 +123,7 @@ def start_company_totals(ledger_rows: DataFrame, totals_folder: str, checkpoint:
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _trigger(writer, available_now, interval).start()
 
 
 def read_batches(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
