@@ -11,7 +11,6 @@ rejected as a whole, without stopping the other sheets.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from ledgerflow.functions.cells import (
     account_number_from_text,
     amount_cell_state,
     amount_from_text,
+    label_text,
 )
 from ledgerflow.operators.layout import (
     SHEET_CELLS_CTES,
@@ -44,34 +44,62 @@ def amount_area(sheet_cells: DataFrame, bounds: DataFrame | None = None) -> Data
     )
 
 
+def column_directory(sheet_cells: DataFrame, sheets: DataFrame) -> DataFrame:
+    """One row per amount column holding a number of every sheet that parses:
+    its company, date and metric labels and its sheet's path, sheet and file
+    name. Columns right of the last company label and sheets holding an
+    invalid amount are left out.
+
+    Built from a single aggregation of the cells (from column 3 on) per sheet
+    and column, followed by a window over each sheet's columns, so the cell
+    table is read once for all of it.
+    """
+    row, col = F.col("row_idx"), F.col("col_idx")
+    in_header = row.isin(F.col("company_names_row"), F.col("date_row"), F.col("metric_row"))
+    in_body = row > F.col("data_start_row")
+    cells = sheet_cells.where((col >= 3) & (in_header | in_body)).select(
+        *SHEET_KEY, "col_idx", "row_idx", "company_names_row", "date_row", "metric_row",
+        F.when(in_header, label_text("kind", "value")).alias("_label"),
+        (in_body & (amount_cell_state("kind", "value") == "invalid")).alias("_invalid"))
+
+    def pick(row_col: str) -> F.Column:
+        return F.max(F.when(row == F.col(row_col), F.col("_label")))
+
+    per_column = cells.groupBy(*SHEET_KEY, "col_idx").agg(
+        pick("company_names_row").alias("Company_name"),
+        pick("date_row").alias("Date"),
+        pick("metric_row").alias("Metric"),
+        (F.count_if(row == F.col("company_names_row")) > 0).alias("_has_company"),
+        F.bool_or(F.col("_invalid")).alias("_has_invalid"),
+    )
+    sheet = Window.partitionBy(*SHEET_KEY)
+    bounded = per_column.withColumn(
+        "_last_col", F.max(F.when(F.col("_has_company"), col)).over(sheet))
+    judged = bounded.withColumn(
+        "_rejected", F.max(F.col("_has_invalid") & (col <= F.col("_last_col"))).over(sheet))
+    names = sheets.select(*SHEET_KEY, "path", "sheet_name", "file_name")
+    return (
+        judged.where((col <= F.col("_last_col")) & ~F.col("_rejected"))
+        .select(*SHEET_KEY, "col_idx", "Company_name", "Date", "Metric")
+        .join(names, SHEET_KEY)
+    )
+
+
 def parse_registered_cells(sheet_cells: DataFrame, sheets: DataFrame,
                            keep_key: bool = False) -> DataFrame:
     """Long ledger of cells already tagged with their sheet key and layout;
     ``sheets`` is the registry (:func:`registered_sheets`) giving each key its
     path, sheet and file name. ``keep_key`` also keeps the sheet key.
 
-    The cell table is read twice: once for the per-column aggregate (labels,
-    column bounds and sheets to reject) and once for the body. Each body
-    row's account and name reach its amount cells through a window over the
-    row, a group bounded by the sheet's width.
+    The cell table is read twice: once for the per-column directory (labels,
+    column bounds, rejected sheets and names) and once for the body. Each
+    body row's account and name reach its amount cells through a window over
+    the row, a group bounded by the sheet's width; one inner join with the
+    directory then keeps the amount columns of sheets that parse.
     """
-    # The per-column table is about one row per column of each sheet (far
-    # smaller than the cells); persisting it lets its four consumers share one
-    # pass over the cell table instead of each re-reading it.
-    labels = column_labels(sheet_cells).persist(StorageLevel.MEMORY_AND_DISK)
-    bounds = amount_bounds(sheet_cells, labels)
-    rejected = (
-        labels.join(bounds, SHEET_KEY)
-        .where(F.col("has_invalid") & (F.col("col_idx") <= F.col("last_col")))
-        .select(*SHEET_KEY).distinct()
-    )
     col = F.col("col_idx")
-    body = (
-        sheet_cells.where(F.col("row_idx") > F.col("data_start_row"))
-        .join(bounds, SHEET_KEY)
-        .join(rejected, SHEET_KEY, "left_anti")
-        .where((col <= 2) | ((col <= F.col("last_col")) & (F.col("kind") == "number")))
-    )
+    body = sheet_cells.where(
+        (F.col("row_idx") > F.col("data_start_row")) & ((col <= 2) | (F.col("kind") == "number")))
     # Cluster by row explicitly: a join on the sheet key alone would otherwise
     # satisfy the window's distribution and keep a whole sheet in one task.
     row = Window.partitionBy(*SHEET_KEY, "row_idx")
@@ -81,17 +109,8 @@ def parse_registered_cells(sheet_cells: DataFrame, sheets: DataFrame,
         .withColumn("Account_name", F.max(F.when(col == 2, F.col("value"))).over(row))
         .where(col >= 3)
     )
-    # One small directory row per amount column: its labels and its sheet's
-    # names, so the amount cells need a single join to get both.
-    names = sheets.select(*SHEET_KEY, "path", "sheet_name", "file_name")
-    directory = (
-        bounds.select(*SHEET_KEY, F.explode(F.sequence(F.lit(3), F.col("last_col"))).alias("col_idx"))
-        .join(labels.select(*SHEET_KEY, "col_idx", "Company_name", "Date", "Metric"),
-              [*SHEET_KEY, "col_idx"], "left")
-        .join(names, SHEET_KEY)
-    )
     return (
-        amounts.join(directory, [*SHEET_KEY, "col_idx"])
+        amounts.join(column_directory(sheet_cells, sheets), [*SHEET_KEY, "col_idx"])
         .select(
             "path",
             "sheet_name",
