@@ -44,15 +44,14 @@ def amount_area(sheet_cells: DataFrame, bounds: DataFrame | None = None) -> Data
     )
 
 
-def column_directory(sheet_cells: DataFrame, sheets: DataFrame) -> DataFrame:
-    """One row per amount column holding a number of every sheet that parses:
-    its company, date and metric labels and its sheet's path, sheet and file
-    name. Columns right of the last company label and sheets holding an
-    invalid amount are left out.
-
-    Built from a single aggregation of the cells (from column 3 on) per sheet
-    and column, followed by a window over each sheet's columns, so the cell
-    table is read once for all of it.
+def sheet_column_profile(sheet_cells: DataFrame) -> DataFrame:
+    """Per sheet column from 3 on: its company, date and metric labels, the
+    sheet's last labelled column (``_last_col``) and whether the sheet holds
+    an invalid amount (``_rejected``).
+
+    Built from a single aggregation of the cells per sheet and column,
+    followed by a window over each sheet's columns (a group bounded by the
+    sheet's width), so the cell table is read once for all of it.
     """
     row, col = F.col("row_idx"), F.col("col_idx")
     in_header = row.isin(F.col("company_names_row"), F.col("date_row"), F.col("metric_row"))
@@ -75,21 +74,35 @@ def column_directory(sheet_cells: DataFrame, sheets: DataFrame) -> DataFrame:
     sheet = Window.partitionBy(*SHEET_KEY)
     bounded = per_column.withColumn(
         "_last_col", F.max(F.when(F.col("_has_company"), col)).over(sheet))
-    judged = bounded.withColumn(
-        "_rejected", F.max(F.col("_has_invalid") & (col <= F.col("_last_col"))).over(sheet))
+    return bounded.withColumn(
+        "_rejected",
+        F.coalesce(F.max(F.col("_has_invalid") & (col <= F.col("_last_col"))).over(sheet),
+                   F.lit(False)))
+
+
+def rejected_sheet_keys(profile: DataFrame) -> DataFrame:
+    """Sheet keys of sheets holding an invalid amount, from the column profile."""
+    return profile.where(F.col("_rejected")).select(*SHEET_KEY).distinct()
+
+
+def column_directory(profile: DataFrame, sheets: DataFrame) -> DataFrame:
+    """One row per amount column holding data of every sheet that parses:
+    its labels and its sheet's path, sheet and file name. Columns right of
+    the last company label and rejected sheets are left out."""
     names = sheets.select(*SHEET_KEY, "path", "sheet_name", "file_name")
     return (
-        judged.where((col <= F.col("_last_col")) & ~F.col("_rejected"))
+        profile.where((F.col("col_idx") <= F.col("_last_col")) & ~F.col("_rejected"))
         .select(*SHEET_KEY, "col_idx", "Company_name", "Date", "Metric")
         .join(names, SHEET_KEY)
     )
 
 
 def parse_registered_cells(sheet_cells: DataFrame, sheets: DataFrame,
-                           keep_key: bool = False) -> DataFrame:
+                           keep_key: bool = False, profile: DataFrame | None = None) -> DataFrame:
     """Long ledger of cells already tagged with their sheet key and layout;
     ``sheets`` is the registry (:func:`registered_sheets`) giving each key its
-    path, sheet and file name. ``keep_key`` also keeps the sheet key.
+    path, sheet and file name. ``keep_key`` also keeps the sheet key;
+    ``profile`` reuses an already computed :func:`sheet_column_profile`.
 
     The cell table is read twice: once for the per-column directory (labels,
     column bounds, rejected sheets and names) and once for the body. Each
@@ -97,6 +110,7 @@ def parse_registered_cells(sheet_cells: DataFrame, sheets: DataFrame,
     the row, a group bounded by the sheet's width; one inner join with the
     directory then keeps the amount columns of sheets that parse.
     """
+    profile = sheet_column_profile(sheet_cells) if profile is None else profile
     col = F.col("col_idx")
     body = sheet_cells.where(
         (F.col("row_idx") > F.col("data_start_row")) & ((col <= 2) | (F.col("kind") == "number")))
@@ -110,7 +124,7 @@ def parse_registered_cells(sheet_cells: DataFrame, sheets: DataFrame,
         .where(col >= 3)
     )
     return (
-        amounts.join(column_directory(sheet_cells, sheets), [*SHEET_KEY, "col_idx"])
+        amounts.join(column_directory(profile, sheets), [*SHEET_KEY, "col_idx"])
         .select(
             "path",
             "sheet_name",
