@@ -25,7 +25,6 @@ from ledgerflow.operators.layout import (
     SHEET_KEY,
     amount_bounds,
     cells_of_registered_sheets,
-    column_labels,
     registered_sheets,
     with_sheet_names,
 )
