@@ -130,78 +130,96 @@ def category_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Profile and reconciliation of the new batch ---------------------------------
 
 def profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row data-quality profile of the batch's long ledger."""
     return profile.profile_report(_long_materialised(spark, tables_dir))
 
 
 def missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL count per profiled column of the long ledger."""
     return profile.missing_counts(_long(spark, tables_dir))
 
 
 def missing_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL share per profiled column, as a percentage rounded half-even."""
     return profile.missing_percent(_long(spark, tables_dir))
 
 
 def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-row repeats in the long ledger beyond each first occurrence."""
     return profile.duplicate_count(_long(spark, tables_dir))
 
 
 def account_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest and largest account and the exact number of distinct accounts."""
     return profile.account_stats(_long(spark, tables_dir))
 
 
 def cost_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum, maximum, mean and sample standard deviation of amounts."""
     return profile.cost_stats(_long(spark, tables_dir))
 
 
 def negative_cost_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of amounts below zero."""
     return profile.negative_cost_count(_long(spark, tables_dir))
 
 
 def date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last parsable period, or status not_temporal."""
     return profile.date_range(_long(spark, tables_dir))
 
 
 def consolidated_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the consolidated company occurs in the batch."""
     return profile.consolidated_presence(_long(spark, tables_dir))
 
 
 def company_net_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net amount and rows per company of the batch."""
     return profile.company_net_balance(_long(spark, tables_dir))
 
 
 def profile_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of each workbook's long ledger."""
     return profile.profile_by_file(_long_materialised(spark, tables_dir))
 
 
 def account_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: consolidated total and the other companies' total."""
     return reconcile.account_totals(_long(spark, tables_dir))
 
 
 def consolidation_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts whose consolidated total differs from the subsidiaries' sum."""
     return reconcile.consolidation_mismatches(_long(spark, tables_dir))
 
 
 def consolidation_check_by_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consolidation check per sheet, period, metric and account."""
     return reconcile.consolidation_check_by_sheet(_long(spark, tables_dir))
 
 
 # New-batch comparisons ------------------------------------------------------
 
 def actual_vs_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual against budget per company, account and period."""
     return batch.actual_vs_budget(_long(spark, tables_dir))
 
 
 def restated_balances_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each balance from the most recently delivered workbook."""
     t = _tables(spark, tables_dir)
     return batch.restated_balances_latest(
         parse.parse_trial_balance(t.manifest(), t.cells()), t.workbook_files())
 
 
 def file_overlap_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balances delivered by several workbooks with different amounts."""
     return batch.file_overlap_conflicts(_long(spark, tables_dir))
 
 
 def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from each workbook's period end to its arrival, and lateness."""
     t = _tables(spark, tables_dir)
     return batch.late_deliveries(t.workbook_files(), t.manifest(), t.cells())
 
@@ -209,18 +227,22 @@ def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Accumulated ledger: quality and reports --------------------------------------
 
 def company_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company labels differing only in case or surrounding space."""
     return history.company_name_variants(_tables(spark, tables_dir).ledger())
 
 
 def recategorised_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts carrying several categories across loads."""
     return history.recategorised_accounts(_tables(spark, tables_dir).ledger())
 
 
 def mapping_coverage_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each workbook's ledger rows without a category."""
     return history.mapping_coverage_by_file(_tables(spark, tables_dir).ledger())
 
 
 def duplicate_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbooks appended several times in full."""
     return history.duplicate_loads(_tables(spark, tables_dir).ledger())
 
 
@@ -245,46 +267,57 @@ def ledger_replace_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Period labels that do not parse as MM/dd/yyyy, with row counts."""
     return history.date_parse_failures(_tables(spark, tables_dir).ledger())
 
 
 def ledger_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row profile of the stored ledger."""
     return history.ledger_table_profile(_tables(spark, tables_dir).ledger())
 
 
 def category_quarter_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact amounts per company, category, year and quarter."""
     return reports.category_quarter_totals(_tables(spark, tables_dir).ledger())
 
 
 def company_period_net(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net amount, accounts and files per company and period."""
     return reports.company_period_net(_tables(spark, tables_dir).ledger())
 
 
 def ytd_period_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-to-date balances turned into period movements."""
     return reports.ytd_period_movement(_tables(spark, tables_dir).ledger())
 
 
 def consolidating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every company's amount side by side per account and period."""
     return reports.consolidating_report(_tables(spark, tables_dir).ledger())
 
 
 def category_company_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals by category and company with subtotals and a grand total."""
     return reports.category_company_rollup(_tables(spark, tables_dir).ledger())
 
 
 def top_accounts_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's five accounts with the largest absolute net amount."""
     return reports.top_accounts_by_company(_tables(spark, tables_dir).ledger())
 
 
 def cost_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amounts far from their company and account's usual level."""
     return reports.cost_outliers(_tables(spark, tables_dir).ledger())
 
 
 def approx_distinct_accounts_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct accounts per company."""
     return reports.approx_distinct_accounts_by_company(_tables(spark, tables_dir).ledger())
 
 
 def approx_cost_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of amounts per category."""
     return reports.approx_cost_quantiles(_tables(spark, tables_dir).ledger())
 
 
@@ -297,22 +330,27 @@ def _write_and_read(spark: SparkSession, df: DataFrame, label: str) -> DataFrame
 
 
 def dim_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account dimension, written and read back."""
     return _write_and_read(spark, star.dim_account(_tables(spark, tables_dir).ledger()), "dim_account")
 
 
 def dim_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company dimension, written and read back."""
     return _write_and_read(spark, star.dim_company(_tables(spark, tables_dir).ledger()), "dim_company")
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date dimension, written and read back."""
     return _write_and_read(spark, star.dim_date(_tables(spark, tables_dir).ledger()), "dim_date")
 
 
 def fact_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger fact, written and read back."""
     return _write_and_read(spark, star.fact_ledger(_tables(spark, tables_dir).ledger()), "fact_ledger")
 
 
 def fact_ledger_with_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger fact with the ids of its dimension members."""
     return star.fact_ledger_with_keys(_tables(spark, tables_dir).ledger())
 
 
