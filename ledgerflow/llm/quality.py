@@ -40,8 +40,11 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 def repeated_words(words: Column) -> Column:
     """How many words lie in windows of ``WINDOW_WORDS`` words that occur at
     least twice in the array."""
-    last = F.size(words) - WINDOW_WORDS
-    windows = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice(words, i + 1, WINDOW_WORDS)))
+    windows, width = F.transform(words, lambda w: F.xxhash64(w)), 1
+    while width < WINDOW_WORDS:  # a power of two: two halves make a whole
+        windows = _with(windows, lambda h, step=width: F.zip_with(
+            F.slice(h, 1, F.size(h) - step), F.slice(h, 1 + step, F.size(h) - step), lambda a, b: F.xxhash64(a, b)))
+        width *= 2
 
     def covered(hashes: Column) -> Column:
         by_hash = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -51,7 +54,7 @@ def repeated_words(words: Column) -> Column:
             lambda at: F.aggregate(F.transform(at, lambda i, k: F.least(
                 F.lit(WINDOW_WORDS), F.coalesce(F.get(at, k + 1) - i, F.lit(WINDOW_WORDS)))), F.lit(0), lambda a, b: a + b)))
 
-    return F.when(last > 0, _with(windows, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h))
+    return F.when(F.size(words) > WINDOW_WORDS, _with(windows, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h))
                                   .otherwise(0))).otherwise(0)
 
 
