@@ -42,8 +42,8 @@ def repeated_words(words: Column) -> Column:
     least twice in the array."""
     windows, width = F.transform(words, lambda w: F.xxhash64(w)), 1
     while width < WINDOW_WORDS:  # a power of two: two halves make a whole
-        windows = _with(windows, lambda h, step=width: F.zip_with(
-            F.slice(h, 1, F.size(h) - step), F.slice(h, 1 + step, F.size(h) - step), lambda a, b: F.xxhash64(a, b)))
+        windows = _with(windows, lambda h: F.zip_with(
+            F.slice(h, 1, F.size(h) - width), F.slice(h, 1 + width, F.size(h) - width), lambda a, b: F.xxhash64(a, b)))
         width *= 2
 
     def covered(hashes: Column) -> Column:
