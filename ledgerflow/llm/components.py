@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -45,3 +46,18 @@ def _written(edges: DataFrame, path: str) -> tuple[DataFrame, tuple]:
     seen = Observation()
     edges.observe(seen, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).write.parquet(path)
     return edges.sparkSession.read.parquet(path), (seen.get["n"], seen.get["h"])
+
+
+def group_of_each(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` items of one task, the first item that it is connected
+    to, from the ends ``i`` and ``j`` of their links."""
+    group = np.arange(n)
+    while True:
+        low = np.minimum(group[i], group[j])
+        after = group.copy()
+        np.minimum.at(after, i, low)
+        np.minimum.at(after, j, low)
+        after = after[after]
+        if (after == group).all():
+            return group
+        group = after

@@ -19,17 +19,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerflow.llm import text as tx
-from ledgerflow.llm.components import connected_components
-from ledgerflow.session import stage_table, stage_table_counted
+from ledgerflow.llm.components import connected_components, group_of_each
+from ledgerflow.session import stage_table
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 FIRST_TUPLES, FIRST_SIZE = 16, 3  # collection A: tuples, and hashes in each
 SECOND_TUPLES, SECOND_SIZE = 10, 2  # collection B
 
+BLOCK_DOCS = 500  # documents compared with as many others in one task
+
 _WORD_FACTORS = tx.powers_of(0xD6E8FEB86659FD93, SHINGLE_WORDS + 1)[1:]
 _N_HASHES = FIRST_TUPLES * FIRST_SIZE + SECOND_TUPLES * SECOND_SIZE
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**32, _N_HASHES, dtype=np.uint32) | np.uint32(1)
@@ -142,9 +143,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     1. Sign every text; copies of one set become one candidate.
     2. Form table keys only from tuples that several candidates share.
     3. Compare each table bucket's members with one of them on their full
-       sets, join linked documents into components, and go on with more
-       members of the buckets that still hold several components, until every
-       pair of a bucket is decided: compared, or in one component anyway.
+       sets, and join linked documents into components.
+    4. Where a bucket still holds several components, compare all that its
+       documents share buckets with, in blocks.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = stage_table(source.where("id is not null").mapInArrow(_sign, _SIGNATURE), "signed")
@@ -190,27 +191,52 @@ def _links_between_sets(firsts: DataFrame, source: DataFrame) -> DataFrame:
     wanted = groups.select("id").union(twos.select("a")).union(twos.select("b")).distinct()
     texts = stage_table(source.join(wanted, "id", "left_semi"), "texts")
     links = stage_table(_confirmed(pairs, texts), "links")
-    open_rows, leaders = groups.where("id != lo").select("bucket", "id", "n_shingles"), 4
-    while True:
-        found = connected_components(links)
-        labelled = open_rows.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "component", F.coalesce("component", "id"))
-        split = labelled.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-        labelled, n = stage_table_counted(
-            labelled.join(split.where("lo < hi").select("bucket"), "bucket", "left_semi"), "open")
-        if not n:
-            return links
-        # Members of a bucket's small components lead: few of them are compared with the many of a large one.
-        sizes = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
-        order = Window.partitionBy("bucket").orderBy("size", "component", "id")
-        lead = stage_table(labelled.join(sizes, ["bucket", "component"]).withColumn("rank", F.row_number().over(order))
-                           .where(F.col("rank") <= leaders), "lead")
-        ranks = lead.select("bucket", "id", "rank")
-        rest = labelled.join(ranks, ["bucket", "id"], "left")
-        against = lead.select("bucket", F.col("id").alias("a"), F.col("component").alias("other"),
-                              F.col("rank").alias("before"), F.col("n_shingles").alias("size"))
-        pairs = (rest.join(against, "bucket").where("component != other and (rank is null or rank > before)")
-                 .where(_close_in_size("n_shingles", "size"))
-                 .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
-        links = stage_table(links.union(_confirmed(pairs, texts)), "links")
-        open_rows, leaders = rest.where("rank is null").select("bucket", "id", "n_shingles"), 4 * leaders
+    return links.union(_links_in_open_groups(groups, links, texts))
+
+
+def _links_in_open_groups(groups: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
+    """The links still missing: of buckets that hold several components.
+
+    Such buckets mostly overlap. Documents that they connect form a cluster,
+    in which all are compared, in blocks: each text is sent once for each
+    block of its cluster, however many buckets it shares with others, and only
+    links come back."""
+    found = connected_components(links).withColumnRenamed("node", "id")
+    labelled = groups.select("bucket", "id").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = labelled.groupBy("bucket").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("id").alias("lead")).where("lo < hi")
+    together = stage_table(labelled.join(split.select("bucket", "lead"), "bucket").select("lead", "id").distinct(), "open")
+    clusters = stage_table(connected_components(together).withColumnRenamed("node", "id"), "clusters")
+    blocks = F.ceil(F.col("n") / BLOCK_DOCS)
+    own = F.pmod(F.xxhash64("id"), blocks)
+    rows = (clusters.join(clusters.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "component")
+            .select("component", "id", own.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+            .select("component", "id", "block", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")))
+    return rows.join(texts, "id").groupBy("component", "a", "b").applyInArrow(_compare_blocks, "a long, b long")
+
+
+def _compare_blocks(table: pa.Table) -> pa.Table:
+    """Links between two blocks of a cluster, or within one: for each document
+    that has any, one to the first that it is connected to."""
+    ids, block = np.asarray(table["id"]), np.asarray(table["block"])
+    sets = [s for part in tx.blocks(table["text"].combine_chunks()) for s in shingle_sets(part)]
+    sizes = np.array([len(s) for s in sets])
+    left = np.flatnonzero(block == table["a"][0].as_py())
+    right = np.flatnonzero(block == table["b"][0].as_py())
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, item, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[item] > 1
+    owner, item = owner[shared], np.unique(item[shared], return_inverse=True)[1]
+    same = np.zeros((len(left), len(right)), np.float32)
+    order = np.argsort(item, kind="stable")
+    owner, item = owner[order], item[order]
+    for first in range(0, int(item.max(initial=-1)) + 1, 4096):
+        a, b = np.searchsorted(item, (first, first + 4096))
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[owner[a:b], item[a:b] - first] = 1
+        same += has[left] @ has[right].T
+    union = sizes[left][:, None] + sizes[right] - same
+    i, j = np.nonzero((100 * same >= SIMILARITY_PERCENT * union) & (same > 0))
+    group = group_of_each(left[i], right[j], len(ids))
+    linked = np.flatnonzero(group != np.arange(len(ids)))
+    return pa.table({"a": ids[group[linked]], "b": ids[linked]})

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.components import connected_components
+from ledgerflow.llm.components import connected_components, group_of_each
 from ledgerflow.session import stage_table
 
 COSINE = 0.98
@@ -114,16 +114,7 @@ def _compare(table: pa.Table) -> pa.Table:
             fresh[k:k + 20_000] = ~(marks[a[k:k + 20_000]] * marks[b[k:k + 20_000]]).any(1)
         i, j = i[fresh], j[fresh]
     links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
-    group = np.arange(len(ids))
-    while True:
-        low = np.minimum(group[i], group[j])
-        after = group.copy()
-        np.minimum.at(after, i, low)
-        np.minimum.at(after, j, low)
-        after = after[after]
-        if (after == group).all():
-            break
-        group = after
+    group = group_of_each(i, j, len(ids))
     linked = np.flatnonzero(links)
     return pa.table({"id": ids[linked], "links": links[linked].astype(np.int64), "with": ids[group[linked]]})
 
