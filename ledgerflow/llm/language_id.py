@@ -117,6 +117,8 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
               .mapInArrow(_count, "lang string, bucket long, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(set(counts["lang"]))
+    if not languages:
+        return LanguageModel([], np.zeros((BUCKETS + 1, 0), np.float32), np.zeros((len(SCRIPTS), 0), bool))
     table = np.zeros((BUCKETS + 1 + len(SCRIPTS), len(languages)))
     table[counts["bucket"], np.searchsorted(languages, counts["lang"])] = counts["n"]
     groups, scripts = table[:BUCKETS], table[BUCKETS + 1:]
