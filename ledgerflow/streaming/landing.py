@@ -12,6 +12,8 @@ is dropped for lateness.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,28 +45,12 @@ def read_ledger_stream(spark: SparkSession, ledger_folder: str,
     return reader.parquet(ledger_folder)
 
 
-# A micro-batch lists at most this many workbooks as a literal filter; larger
-# batches (a first run over a full folder) use a semi-join instead.
-LITERAL_PATHS_LIMIT = 10000
-
-
 def arrived_sheets(arrivals: DataFrame, manifest: DataFrame, cells: DataFrame
                    ) -> tuple[DataFrame, DataFrame]:
-    """Manifest rows and cells restricted to the workbooks in ``arrivals``.
-
-    A micro-batch lists few workbooks (bounded by the trigger's file limit),
-    so their paths become a literal ``path IN (...)`` filter that reaches the
-    cell table's Parquet scan and skips row groups of other workbooks. Above
-    ``LITERAL_PATHS_LIMIT`` paths the restriction is a semi-join.
-    """
+    """Manifest rows and cells restricted to the workbooks in ``arrivals``."""
     paths = arrivals.select("path").distinct()
-    listed = paths.limit(LITERAL_PATHS_LIMIT + 1).collect()
     registered = manifest.withColumn(
         "path", F.concat(F.col("file_path"), F.lit("/"), F.col("file_name")))
-    if len(listed) <= LITERAL_PATHS_LIMIT:
-        names = [r["path"] for r in listed]
-        return (registered.where(F.col("path").isin(names)).drop("path"),
-                cells.where(F.col("path").isin(names)))
     return (registered.join(paths, "path", "left_semi").drop("path"),
             cells.join(paths, "path", "left_semi"))
 
@@ -78,15 +64,17 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def start_incremental_ingest(listing: DataFrame, manifest: DataFrame, cells: DataFrame,
-                             chart: DataFrame, ledger_folder: str, checkpoint: str,
+def start_incremental_ingest(listing: DataFrame, manifest: Callable[[], DataFrame],
+                             cells: Callable[[], DataFrame], chart: DataFrame, ledger_folder: str, checkpoint: str,
                              available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Ingest workbooks as their listing rows arrive: parse and enrich each
-    arrival's registered sheets and append the rows to ``ledger_folder``."""
-    dedup_manifest = manifest.dropDuplicates()
+    arrival's registered sheets and append the rows to ``ledger_folder``.
+
+    ``manifest`` and ``cells`` open their tables. They are called for every
+    micro-batch: a table opened once would never show what lands later."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        arrived_manifest, arrived_cells = arrived_sheets(batch, dedup_manifest, cells)
+        arrived_manifest, arrived_cells = arrived_sheets(batch, manifest().dropDuplicates(), cells())
         rows = enrich_ledger(parse_trial_balance(arrived_manifest, arrived_cells), chart)
         _write_batch(rows, ledger_folder, batch_id)
 
@@ -94,15 +82,15 @@ def start_incremental_ingest(listing: DataFrame, manifest: DataFrame, cells: Dat
     return _trigger(writer, available_now, interval).start()
 
 
-def start_sheet_mismatch_alerts(listing: DataFrame, manifest: DataFrame, cells: DataFrame,
-                                alerts_folder: str, checkpoint: str,
+def start_sheet_mismatch_alerts(listing: DataFrame, manifest: Callable[[], DataFrame],
+                                cells: Callable[[], DataFrame], alerts_folder: str, checkpoint: str,
                                 available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Check each arriving workbook's consolidation per sheet, date, metric and
-    account, and append the failing lines to ``alerts_folder``."""
-    dedup_manifest = manifest.dropDuplicates()
+    account, and append the failing lines to ``alerts_folder``. Both tables
+    are opened anew for every micro-batch."""
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        arrived_manifest, arrived_cells = arrived_sheets(batch, dedup_manifest, cells)
+        arrived_manifest, arrived_cells = arrived_sheets(batch, manifest().dropDuplicates(), cells())
         alerts = consolidation_check_by_sheet(parse_trial_balance(arrived_manifest, arrived_cells))
         _write_batch(alerts, alerts_folder, batch_id)
 

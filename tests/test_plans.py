@@ -16,12 +16,12 @@ def test_parsing_runs_without_python(spark, small_dir):
 
 
 def test_fact_numbering_never_uses_a_single_partition(spark, small_dir):
-    # Above the single-task bound the only single-partition step numbers the
+    # The only single-partition step numbers the
     # per-partition offsets (one row per partition), which feeds a broadcast;
     # fact rows stay spread.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        fact = star.fact_ledger(TableFolder(spark, small_dir).ledger(), single_task_rows=0)
+        fact = star.fact_ledger(TableFolder(spark, small_dir).ledger())
         assert fact.rdd.getNumPartitions() > 1
         p = plan(fact)
         assert "BroadcastExchange" in p

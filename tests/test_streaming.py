@@ -44,7 +44,7 @@ def test_incremental_ingest_survives_restart(spark, tmp_path):
 
     def run():
         stream = read_listing_stream(spark, landing, files_per_batch=1)
-        start_incremental_ingest(stream, manifest, cells, chart, ledger, ckpt).awaitTermination()
+        start_incremental_ingest(stream, lambda: manifest, lambda: cells, chart, ledger, ckpt).awaitTermination()
 
     spark.createDataFrame(listing[:2], WORKBOOK_FILES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
     run()
@@ -72,3 +72,27 @@ def test_company_totals_stream(spark, tmp_path):
         start_company_totals(read_ledger_stream(spark, landing, 1), totals, ckpt).awaitTermination()
     got = {r.Company_name: (int(r.net_cost), r.rows) for r in spark.read.parquet(totals).collect()}
     assert got == {"North": (4, 2), None: (2, 1)}
+
+
+def test_running_ingest_sees_cells_that_land_later(spark, tmp_path):
+    folders = {name: str(tmp_path / name) for name in ("landing", "cells", "ledger", "checkpoint")}
+    manifest = spark.createDataFrame(
+        [("/in", n, "TB", 2, 3, 4, 5, "Account_number", "Account_name", None) for n in ("a.xlsx", "b.xlsx")], MANIFEST_SCHEMA)
+    chart = spark.createDataFrame([(40000, "Sales", "Revenue")], CHART_SCHEMA)
+
+    def arrive(name, amount):
+        spark.createDataFrame(sheet(f"/in/{name}", amount), CELLS_SCHEMA).write.mode("append").parquet(folders["cells"])
+        spark.createDataFrame([(f"/in/{name}", "/in", name, dt.datetime(2024, 2, 1), 10, ["TB"])],
+                              WORKBOOK_FILES_SCHEMA).coalesce(1).write.mode("append").parquet(folders["landing"])
+
+    arrive("a.xlsx", 1)
+    query = start_incremental_ingest(
+        read_listing_stream(spark, folders["landing"]), lambda: manifest, lambda: spark.read.parquet(folders["cells"]),
+        chart, folders["ledger"], folders["checkpoint"], available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        arrive("b.xlsx", 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert {r.file_name for r in read_batches(spark, folders["ledger"]).collect()} == {"a.xlsx", "b.xlsx"}
