@@ -160,7 +160,7 @@ class WordIds(dict):
         splits = (made_of["pre_tokenizer"] or {}).get("pretokenizers", [])
         if steps == ["NFC", "Replace", "Lowercase"] and [x["type"] for x in splits] == ["Split", "ByteLevel"]:
             self._split = regex.compile(splits[0]["pattern"]["Regex"]).findall
-            self._letters = _byte_letters()
+            self._letters, self._model = _byte_letters(), self._tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
@@ -175,8 +175,9 @@ class WordIds(dict):
         return out
 
     def _part(self, part: str) -> bytes:
-        found = self._tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self._letters))
-        self._parts[part] = out = np.array([x.id for x in found], "<u4").tobytes()
+        shown = part if part.isascii() else part.encode().decode("latin-1").translate(self._letters)
+        found = [x.id for x in self._model.tokenize(shown)]
+        self._parts[part] = out = struct.pack(f"<{len(found)}I", *found)
         return out
 
 
@@ -264,10 +265,10 @@ def _reader(folder: str):
                     source.seek(at)
                     records.append(source.read(length))
                 ids = [unpack_ids(p) for p in unframe(records)]
+                ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), part.column("file_no"), part.column("before"),
-                     pa.array(ids, pa.list_(pa.uint32())).cast(pa.list_(pa.int64()))],
-                    ["id", "file_no", "before", "ids"])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))], ["id", "file_no", "before", "ids"])
 
     return read
 
@@ -275,19 +276,28 @@ def _reader(folder: str):
 def read_token_records(index: DataFrame, folder: str) -> DataFrame:
     """``(id, file_no, before, ids)`` of the records that ``index`` lists, in
     its order; ``before`` counts the ids ahead of the record in its file."""
-    return index.mapInArrow(_reader(f"{folder}/data"), "id long, file_no long, before long, ids array<long>")
+    read = _reader(f"{folder}/data")
 
+    def widened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in read(batches):
+            yield batch.set_column(3, "ids", batch.column("ids").cast(pa.list_(pa.int64())))
 
-def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column("ids")
-        values = np.asarray(ids.flatten()).astype("<u4").tobytes()
-        ends = np.cumsum(np.asarray(ids.value_lengths()), dtype=np.int64) * 4
-        sums = [zlib.crc32(values[a:b]) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("file_no"), batch.column("before"),
-             ids.value_lengths().cast(pa.int64()), pa.array(sums, pa.int64())],
-            ["id", "file_no", "before", "n_tokens", "ids_crc32"])
+    return index.mapInArrow(widened, "id long, file_no long, before long, ids array<long>")
+
+
+def _digester(folder: str):
+    read = _reader(folder)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in read(batches):
+            ends = np.asarray(batch.column("ids").offsets, np.int64) * 4
+            values = np.asarray(batch.column("ids").values).tobytes()
+            sums = [zlib.crc32(values[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(np.diff(ends) // 4), pa.array(sums, pa.int64())],
+                ["id", "file_no", "before", "n_tokens", "ids_crc32"])
+
+    return digest
 
 
 def token_record_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -298,7 +308,7 @@ def token_record_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     # One row per file, of FILE_BYTES or a task's share, is all that this window sees.
     files = index.groupBy("file_no").agg(F.sum("n_tokens").alias("n")).select("file_no", (F.sum("n").over(
         Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("base"))
-    found = read_token_records(index, folder).mapInArrow(
-        _digest, "id long, file_no long, before long, n_tokens long, ids_crc32 long")
+    found = index.mapInArrow(
+        _digester(f"{folder}/data"), "id long, file_no long, before long, n_tokens long, ids_crc32 long")
     return found.join(files, "file_no").select(
         F.col("id").alias("doc_id"), (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
