@@ -414,14 +414,14 @@ def star_schema_from_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gl_category_suggest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category suggestions for the batch's income and expense accounts that
-    are missing from the chart, from the nearest charted account numbers."""
+    are missing from the chart, from charted account numbers and names."""
     t = _tables(spark, tables_dir)
     long = parse.parse_trial_balance(t.manifest(), t.cells())
     return review.category_suggestions_for_batch(chart.unmapped_accounts(long, t.chart()), t.chart())
 
 
 def balance_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Period balances of the new batch scored against each company and
+    """Amounts of the new batch scored against each company and
     account's balance profile learned from the accumulated ledger."""
     t = _tables(spark, tables_dir)
-    return review.balance_anomalies(review.balance_profile(t.ledger()), _enriched(spark, tables_dir))
+    return review.balance_anomalies(review.balance_profile(t.ledger()), _long(spark, tables_dir))

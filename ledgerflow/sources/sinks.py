@@ -9,9 +9,12 @@ workbooks absent from the batch are untouched.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.layout import SHEET_KEY
 from ledgerflow.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
 
 LEDGER_PARTITION = "file_name"
@@ -77,60 +80,57 @@ def read_ledger_table(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 
 
 # CSV settings that keep text exactly: quotes doubled inside quoted fields,
-# no trimming of leading or trailing spaces, UTF-8.
+# no trimming of leading or trailing spaces.
 CSV_OPTIONS = {
-    "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
 }
 
 
-def write_ledger_exports(long_ledger: DataFrame, manifest: DataFrame, export_root: str) -> DataFrame:
-    """Write each registered sheet's long ledger as CSV, one data set per
-    ``output_csv``, replacing earlier content of that data set only.
+def write_ledger_exports(long_ledger: DataFrame, exports: DataFrame, export_root: str) -> None:
+    """Write the long ledger of each sheet in ``exports`` as CSV, one file per
+    ``output_csv``, replacing what that export held before.
+
+    ``exports`` has the sheet key, ``output_csv`` and the two key column names
+    of every sheet to write; ``long_ledger`` carries the sheet key. Files live
+    under ``export_root`` in folders named by destination
+    (``<export_root>/output_csv=<escaped value>/``).
 
-    Data sets live under ``export_root`` partitioned by ``output_csv``
-    (``<export_root>/output_csv=<escaped value>/part-*.csv``), each part with
-    a header using the manifest's key column names. One write runs per
-    distinct pair of key column names (normally one); rows are rebalanced by
-    export, so each export is written as few files while a very large sheet
-    is still split over several tasks. Returns ``(output_csv, names)`` of the
-    written exports.
+    Header lines are rows of the same write, sorted before the amounts, so an
+    export without amounts is a header alone and replaces earlier rows like
+    any other. Sheets that share a destination go into one file, under the
+    first of their pairs of key column names. A file is written by one task
+    that streams sorted rows; its size is bounded by what a sheet can hold.
     """
-    targets = (
-        manifest.where(F.col("output_csv").isNotNull())
-        .select(F.concat(F.col("file_path"), F.lit("/"), F.col("file_name")).alias("path"),
-                "sheet_name", "output_csv", "first_col_name", "second_col_name")
-        .dropDuplicates()
+    exports = exports.where(F.col("output_csv").isNotNull())
+    names = F.struct(F.coalesce("first_col_name", F.lit("_c0")), F.coalesce("second_col_name", F.lit("_c1")),
+                     *[F.lit(c) for c in ("Company_name", "Date", "Metric", "Cost")])
+    headers = exports.groupBy("output_csv").agg(F.min(names).alias("fields"))
+    place = ["path", "sheet_name", "row_idx", "col_idx"]
+    fields = F.struct("Account_number", "Account_name", "Company_name", "Date", "Metric", F.col("Cost").cast("string"))
+    lines = (
+        long_ledger.join(exports.select(*SHEET_KEY, "output_csv").distinct(), SHEET_KEY)
+        .select("output_csv", *place, F.to_csv(fields, CSV_OPTIONS).alias("value"))
+        .unionByName(headers.select("output_csv", F.to_csv("fields", CSV_OPTIONS).alias("value")),
+                     allowMissingColumns=True)
     )
-    rows = long_ledger.join(targets, ["path", "sheet_name"])
-    name_pairs = targets.select("first_col_name", "second_col_name").distinct().collect()
-    for pair in name_pairs:
-        first, second = pair["first_col_name"], pair["second_col_name"]
-        same_names = (F.col("first_col_name").eqNullSafe(first)
-                      & F.col("second_col_name").eqNullSafe(second))
-        part = (
-            rows.where(same_names)
-            .hint("rebalance", "output_csv")
-            .sortWithinPartitions("output_csv", "row_idx", "col_idx")
-            .select(F.col("Account_number").alias(first or "_c0"),
-                    F.col("Account_name").alias(second or "_c1"),
-                    "Company_name", "Date", "Metric", "Cost", "output_csv")
-        )
-        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .options(**CSV_OPTIONS).partitionBy("output_csv").csv(export_root))
-    return targets.select("output_csv", "first_col_name", "second_col_name")
+    (lines.withColumn("output_csv", F.coalesce("output_csv", F.lit("")))  # never null: the writer keeps the order
+     .repartition("output_csv")
+     .sortWithinPartitions("output_csv", *[F.col(c).asc_nulls_first() for c in place])
+     .select("output_csv", "value")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("output_csv").text(export_root))
 
 
 def read_ledger_export(spark: SparkSession, export_root: str, output_csv: str) -> DataFrame:
-    """Read back one exported data set (all exports under ``export_root``
-    share the column positions; names come from the part files' header)."""
-    reader = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
-    df = reader.option("basePath", export_root).csv(export_root)
-    return df.where(F.col("output_csv") == output_csv).drop("output_csv")
+    """Read back one export, with the column names of its header line."""
+    lines = spark.read.schema("value string, output_csv string").text(export_root)
+    found = lines.where(F.col("output_csv") == output_csv).select(F.input_file_name().alias("file")).first()
+    if found is None:
+        raise FileNotFoundError(f"no export {output_csv} under {export_root}")
+    return spark.read.options(**CSV_OPTIONS).csv(unquote(found["file"]), header=True, multiLine=True)
 
 
 def append_catalog_table(df: DataFrame, name: str, fmt: str | None = None) -> int:

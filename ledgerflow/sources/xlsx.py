@@ -7,7 +7,8 @@ cell: ``(path, sheet_name, row_idx, col_idx, kind, value)``. A workbook
 cannot be split, so parallelism is across files; every other step (layout,
 labels, unpivot) stays in DataFrame operations on the cells. A file that
 cannot be opened yields no cells and is reported by :func:`list_workbooks`
-with NULL ``sheet_names``.
+with NULL ``sheet_names``; a damaged sheet yields none either and is missing
+from its workbook's ``sheet_names``, while the other sheets are read.
 
 Cell kinds: ``number`` (plain decimal text), ``text``, ``date``
 (``yyyy-MM-dd``, from number cells with a date format, in either date
@@ -23,9 +24,13 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from decimal import Decimal, InvalidOperation
+from itertools import islice
+from typing import IO
 from xml.etree.ElementTree import iterparse
+from xml.parsers import expat
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +46,13 @@ PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
-_QUOTED_OR_BRACKETED = re.compile(r'"[^"]*"|\[[^\]]*\]')
+# Parts of a number format that are shown or spaced as they are: quoted text,
+# bracketed conditions, and characters after a backslash, underscore or star.
+_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
+# What opening and parsing a damaged file can raise.
+_DAMAGED = (zipfile.BadZipFile, zlib.error, expat.ExpatError, SyntaxError, LookupError, ValueError, EOFError,
+            NotImplementedError, RuntimeError)
+_CHUNK_CELLS = 50_000
 
 
 def _q(tag: str) -> str:
@@ -57,7 +68,7 @@ def column_number(letters: str) -> int:
 
 
 def _is_date_format(code: str) -> bool:
-    stripped = _QUOTED_OR_BRACKETED.sub("", code).lower()
+    stripped = _LITERAL.sub("", code).lower()
     return any(ch in stripped for ch in "dmy") and "general" not in stripped
 
 
@@ -139,61 +150,86 @@ def serial_to_date(serial: float, date1904: bool) -> str:
     return (base + dt.timedelta(days=int(serial))).isoformat()
 
 
-def _sheet_cells(data: bytes, strings: list[str], date_styles: set[int],
+def _cell(el, strings: list[str], date_styles: set[int], date1904: bool) -> tuple[str, str] | None:
+    """Kind and value of a cell element, or None if it is empty."""
+    t = el.get("t", "n")
+    if t == "inlineStr":
+        is_ = el.find(_q("is"))
+        return "text", "".join(x.text or "" for x in is_.iter(_q("t"))) if is_ is not None else ""
+    v = el.find(_q("v"))
+    raw = v.text if v is not None else None
+    if raw is None:
+        return None
+    if t == "s":
+        return "text", strings[int(raw)]
+    if t == "str":
+        return "text", raw
+    if t == "e":
+        return "error", raw
+    if t == "b":
+        return "bool", "TRUE" if raw.strip() == "1" else "FALSE"
+    if t == "d":
+        return "date", raw[:10]
+    if int(el.get("s", "0")) in date_styles:
+        return "date", serial_to_date(float(raw), date1904)
+    return "number", plain_decimal(raw)
+
+
+def _sheet_cells(sheet: IO[bytes], strings: list[str], date_styles: set[int],
                  date1904: bool) -> Iterator[tuple[int, int, str, str]]:
-    for _, el in iterparse(io.BytesIO(data), events=("end",)):
-        if el.tag != _q("c"):
-            continue
-        m = _CELL_REF.fullmatch(el.get("r", ""))
-        if m is None:
+    """Cells in sheet order; rows are forgotten once read. A value that
+    contradicts its cell's type is given as text, which a check of the amounts
+    then finds."""
+    rows = None
+    for event, el in iterparse(sheet, events=("start", "end")):
+        if event == "start":
+            rows = el if el.tag == _q("sheetData") else rows
+        elif el.tag == _q("c"):
+            m = _CELL_REF.fullmatch(el.get("r", ""))
+            if m is not None:
+                try:
+                    cell = _cell(el, strings, date_styles, date1904)
+                except (ValueError, LookupError, OverflowError):
+                    cell = "text", el.findtext(_q("v"))
+                if cell:
+                    yield int(m.group(2)), column_number(m.group(1)), *cell
             el.clear()
-            continue
-        col, row = column_number(m.group(1)), int(m.group(2))
-        t = el.get("t", "n")
-        v = el.find(_q("v"))
-        raw = v.text if v is not None else None
-        if t == "inlineStr":
-            is_ = el.find(_q("is"))
-            text = "".join(x.text or "" for x in is_.iter(_q("t"))) if is_ is not None else ""
-            yield row, col, "text", text
-        elif t == "s" and raw is not None:
-            yield row, col, "text", strings[int(raw)]
-        elif t == "str" and raw is not None:
-            yield row, col, "text", raw
-        elif t == "e" and raw is not None:
-            yield row, col, "error", raw
-        elif t == "b" and raw is not None:
-            yield row, col, "bool", "TRUE" if raw.strip() == "1" else "FALSE"
-        elif t == "d" and raw is not None:
-            yield row, col, "date", raw[:10]
-        elif raw is not None:
-            style = int(el.get("s", "0"))
-            if style in date_styles:
-                yield row, col, "date", serial_to_date(float(raw), date1904)
-            else:
-                yield row, col, "number", plain_decimal(raw)
-        el.clear()
+        elif el.tag == _q("row") and rows is not None:
+            rows.clear()
+
+
+def _is_whole(archive: zipfile.ZipFile, part: str | None) -> bool:
+    """Whether a sheet can be read to its end."""
+    try:
+        with archive.open(part or "") as sheet:
+            expat.ParserCreate().ParseFile(sheet)
+        return True
+    except _DAMAGED:
+        return False
 
 
 def decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
-    """Cells of every sheet of one XLSX workbook."""
+    """Cells of every whole sheet of one XLSX workbook."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         sheets, date1904 = _sheet_parts(archive)
         strings = _shared_strings(archive)
         styles = _date_styles(archive)
         for name, part in sheets:
-            if part is None:
-                continue
-            for row, col, kind, value in _sheet_cells(archive.read(part), strings, styles, date1904):
-                yield path, name, row, col, kind, value
+            if _is_whole(archive, part):
+                with archive.open(part) as sheet:
+                    for cell in _sheet_cells(sheet, strings, styles, date1904):
+                        yield path, name, *cell
 
 
 def workbook_sheet_names(content: bytes) -> list[str] | None:
-    """Sheet names in workbook order, or None if the file cannot be opened."""
+    """Names of the whole sheets in workbook order, or None if the workbook
+    cannot be opened."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return [name for name, _ in _sheet_parts(archive)[0]]
-    except (zipfile.BadZipFile, KeyError, ValueError, SyntaxError):
+            _shared_strings(archive)
+            _date_styles(archive)
+            return [name for name, part in _sheet_parts(archive)[0] if _is_whole(archive, part)]
+    except _DAMAGED:
         return None
 
 
@@ -203,27 +239,30 @@ _CELL_COLUMNS = [f.name for f in CELLS_SCHEMA.fields]
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            rows = []
+            cells = decode_workbook(path, content)
             try:
-                rows = list(decode_workbook(path, content))
-            except (zipfile.BadZipFile, KeyError, ValueError, SyntaxError):
-                rows = []  # unreadable: reported by list_workbooks
-            if rows:
-                yield pd.DataFrame(rows, columns=_CELL_COLUMNS)
+                while rows := list(islice(cells, _CHUNK_CELLS)):
+                    yield pd.DataFrame(rows, columns=_CELL_COLUMNS)
+            except _DAMAGED:
+                continue  # it did not open: reported by list_workbooks
 
 
-def _binary_files(spark: SparkSession, folder: str) -> DataFrame:
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.xlsx").load(folder))
+def _binary_files(spark: SparkSession, folder: str, only: DataFrame | None) -> DataFrame:
+    """The folder's workbooks, or those whose ``path`` is in ``only``. Local
+    files have plain paths, others the URI that Spark lists them by."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.xlsx").load(folder)
+             .withColumn("path", F.regexp_replace("path", "^file:/+", "/")))
+    return files if only is None else files.join(only.select("path").distinct(), "path", "left_semi")
 
 
-def read_workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded cells of every ``*.xlsx`` file under ``folder`` (recursively).
+def read_workbook_cells(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+    """Decoded cells of every ``*.xlsx`` file under ``folder`` (recursively),
+    or of those whose ``path`` is in ``only``.
 
-    ``path`` is the file's path as Spark lists it (a URI such as
-    ``file:/...``). Files are spread over tasks; each task decodes whole files.
+    Files are spread over tasks; each task decodes whole files.
     """
-    files = _binary_files(spark, folder).select("path", "content")
+    files = _binary_files(spark, folder, only).select("path", "content")
     return files.mapInPandas(_decode_batches, CELLS_SCHEMA)
 
 
@@ -233,10 +272,10 @@ def _listing_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"path": batch["path"], "sheet_names": names})
 
 
-def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+def list_workbooks(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
     """The landing-folder listing: path, folder, file name, modification time,
     size and sheet names (NULL when the file cannot be opened)."""
-    files = _binary_files(spark, folder)
+    files = _binary_files(spark, folder, only)
     names = files.select("path", "content").mapInPandas(
         _listing_batches, "path string, sheet_names array<string>")
     return (

@@ -54,11 +54,31 @@ def test_csv_export_round_trip_keeps_text(spark, scratch):
     assert back.columns == ["Acct", "Label", "Company_name", "Date", "Metric", "Cost"]
     assert sorted(r.Label for r in back.collect()) == sorted(names)
     assert {r.Company_name for r in back.collect()} == {"North "}
-    # Rewriting replaces the earlier content instead of adding to it.
-    ingest.export_ledgers(manifest, cells_df, root)
-    assert sinks.read_ledger_export(spark, root, "/out/x.csv").count() == 3
-    headers = {open(f).readline().strip() for f in glob.glob(f"{root}/*/*.csv")}
+    headers = {open(f).readline().strip() for f in glob.glob(f"{root}/*/*.txt")}
     assert headers == {"Acct,Label,Company_name,Date,Metric,Cost"}
+    # Rewriting replaces the earlier content, also when no amounts are left.
+    again = ingest.export_ledgers(manifest, cells_df.where("row_idx < 8"), root).collect()
+    assert [r.rows_written for r in again] == [2] and sinks.read_ledger_export(spark, root, "/out/x.csv").count() == 2
+    none = ingest.export_ledgers(manifest, cells_df.where("row_idx < 6"), root).collect()
+    back = sinks.read_ledger_export(spark, root, "/out/x.csv")
+    assert [r.rows_written for r in none] == [0] and back.count() == 0 and back.columns[:2] == ["Acct", "Label"]
+
+
+def test_exports_of_several_layouts_and_shared_destinations(spark, scratch):
+    # Made-up sheets: one registered with two layouts, two sharing a destination.
+    cells = [(f"/in/{f}.xlsx", "S", r, c, kind, v) for f in "ab" for r, c, kind, v in [
+        (2, 3, "text", "North"), (3, 3, "text", "01/31/2024"), (4, 3, "text", "Actual"),
+        (6, 1, "number", "40000"), (6, 3, "number", "1"), (7, 1, "number", "40001"), (7, 3, "number", "2")]]
+    manifest = spark.createDataFrame(
+        [("/in", "a.xlsx", "S", 2, 3, 4, 5, "Acct", "Label", "/out/all"), ("/in", "a.xlsx", "S", 2, 3, 4, 6, "Acct", "Label", "/out/late"),
+         ("/in", "a.xlsx", "S", 2, 3, 4, 5, "Acct", "Label", "/out/both"), ("/in", "b.xlsx", "S", 2, 3, 4, 5, "No", "Name", "/out/both")],
+        MANIFEST_SCHEMA)
+    written = {r.output_csv: r.rows_written for r in ingest.export_ledgers(
+        manifest, spark.createDataFrame(cells, CELLS_SCHEMA), f"{scratch}/exports").collect()}
+    assert written == {"/out/all": 2, "/out/late": 1, "/out/both": 4}
+    stored = {name: sinks.read_ledger_export(spark, f"{scratch}/exports", name) for name in written}
+    assert {name: df.count() for name, df in stored.items()} == written
+    assert stored["/out/both"].columns[:2] == ["Acct", "Label"]
 
 
 def test_replace_by_file_swaps_whole_workbooks(spark, small_dir):

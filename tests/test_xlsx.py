@@ -5,7 +5,7 @@ the test."""
 
 import zipfile
 
-from ledgerflow.sources.xlsx import column_number, decode_workbook, list_workbooks, read_workbook_cells
+from ledgerflow.sources.xlsx import _is_date_format, column_number, decode_workbook, list_workbooks, read_workbook_cells
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -117,3 +117,46 @@ def test_workbook_to_long_ledger(spark, tmp_path):
     long = parse_trial_balance(manifest, cells).collect()
     assert len(long) == 13
     assert sum(r.Cost for r in long if r.Company_name == "All Locations") == -216.5
+
+
+def test_formats_with_escaped_letters_are_no_dates():
+    assert not any(map(_is_date_format, [r"#,##0.00\ _D_M", '0" days"', "[Red]0.00", "General"]))
+    assert all(map(_is_date_format, [r"dd\.mm\.yyyy", "[$-409]mmm yyyy", "m/d/yy"]))
+
+
+def damage(source, target, keep):
+    """A copy of a workbook whose sheet ends early, made up for the test."""
+    with zipfile.ZipFile(source) as old, zipfile.ZipFile(target, "w") as new:
+        for name in old.namelist():
+            data = old.read(name)
+            new.writestr(name, data[:keep] if "sheet1" in name else data)
+
+
+def test_registered_workbooks_load_from_a_folder_beside_damaged_ones(spark, tmp_path):
+    from ledgerflow.plans.ingest import ingest_workbooks
+    from ledgerflow.schemas import CHART_SCHEMA, MANIFEST_SCHEMA
+    from ledgerflow.sources import sinks
+    from tests.test_golden import GRID
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    write_grid(folder / "good.xlsx", "TB", GRID)
+    write_grid(folder / "unregistered.xlsx", "TB", GRID)
+    damage(folder / "good.xlsx", folder / "cut.xlsx", 600)
+    with zipfile.ZipFile(folder / "good.xlsx") as old, zipfile.ZipFile(folder / "packed.xlsx", "w", zipfile.ZIP_DEFLATED) as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name))
+        at = new.getinfo("xl/worksheets/sheet1.xml").header_offset + 80
+    data = bytearray((folder / "packed.xlsx").read_bytes())
+    data[at:at + 40] = b"\xff" * 40
+    (folder / "packed.xlsx").write_bytes(data)
+    (folder / "text.xlsx").write_bytes(b"not a workbook")
+    names = ["good", "cut", "packed", "text", "absent"]
+    manifest = spark.createDataFrame(
+        [(str(folder), f"{n}.xlsx", "TB", 2, 3, 4, 5, "Account_number", "Account_name", f"/out/{n}") for n in names],
+        MANIFEST_SCHEMA)
+    status = {r.file_name[:-5]: (r.status, r.long_rows) for r in ingest_workbooks(
+        spark, manifest, str(folder), spark.createDataFrame([], CHART_SCHEMA), f"{tmp_path}/exports", f"{tmp_path}/ledger").collect()}
+    assert status == {"good": ("ok", 13), "cut": ("missing_sheet", 0), "packed": ("missing_sheet", 0),
+                      "text": ("unreadable", 0), "absent": ("missing_file", 0)}
+    assert {r.file_name for r in sinks.read_ledger_table(spark, f"{tmp_path}/ledger").collect()} == {"good.xlsx"}
