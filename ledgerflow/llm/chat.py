@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 NARRATORS = ("system", "tool")  # they set the scene, and are nobody's perspective
-PART_TURNS = 64
+PART_CHARS = 1 << 20  # of rendered text, after which a dialogue goes on in a further part
 BEGIN, END = "<|im_start|>", "<|im_end|>\n"
 
 
@@ -24,23 +24,33 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
     their rendering, and ``trained`` the ``(begin, length)`` of what the
     assistant says in it, in characters from 0, end mark included.
 
-    Long dialogues are cut into parts by their turn numbers, ``PART_TURNS`` to
-    a part, and a part's rows beyond that number into further parts, so that no
-    group grows with a dialogue. Repeated rows count once; rows that share a
-    turn follow each other by speaker and text; a null turn comes first. A null
-    speaker is a user without a name and has no perspective; a null text is an
-    empty one. A dialogue of narrators only has no rows, as has one with a null
-    id. Other columns are ignored.
+    A dialogue is one part, 0, unless its rendering is longer than
+    ``PART_CHARS``: the next message then begins a further part, in which all
+    earlier system messages are repeated. Repeated rows count once; rows that
+    share a turn follow each other by speaker and text; a null turn comes first.
+    A null speaker is a user without a name and has no perspective; a null text
+    is an empty one. A dialogue of narrators only has no rows, as has one with a
+    null id. Other columns are ignored.
     """
     rows = turns.select(
         F.col(conversation_col).alias("conversation"), F.col(turn_col).cast("double").alias("turn"),
         F.col(speaker_col).cast("string").alias("speaker"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("said"),
     ).where("conversation is not null").distinct()
-    block = F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(-1))
-    order = Window.partitionBy("conversation", "block").orderBy("turn", "speaker", "said")
-    placed = rows.withColumn("block", block).withColumn("piece", F.floor((F.row_number().over(order) - 1) / PART_TURNS))
-    parts = placed.groupBy("conversation", "block", "piece").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns"))
+    # Each message's length as others than its speaker see it, and the length of all before it.
+    name = F.coalesce(F.when(F.col("speaker").isin(*NARRATORS), F.length("speaker")).otherwise(
+        F.length("speaker") + len("user name=")), F.lit(len("user")))
+    dialogue = Window.partitionBy("conversation")
+    earlier = dialogue.orderBy("turn", "speaker", "said").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumn("size", (F.length("said") + name + len(BEGIN + "\n" + END)).cast("long"))
+    placed = placed.withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+    placed = placed.withColumn("home", F.floor(F.col("before") / PART_CHARS))
+    placed = placed.withColumn("last", F.max("home").over(dialogue)).withColumn("part", F.explode(
+        F.when(F.col("speaker") == "system", F.sequence("home", "last")).otherwise(F.array("home"))))
+    repeated = F.col("home") < F.col("part")
+    parts = placed.groupBy("conversation", "part").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "speaker", "said", "before"))).alias("turns"),
+        (F.coalesce(F.sum(F.when(repeated, F.col("size"))), F.lit(0)) - F.min(F.when(~repeated, F.col("before")))).alias("shift")
+    ).where("shift is not null")  # a long message can pass over whole parts
     own = rows.where(F.col("speaker").isNotNull() & ~F.col("speaker").isin(*NARRATORS))
     people = own.select(F.col("conversation").alias("of"), F.col("speaker").alias("perspective")).distinct()
 
@@ -53,14 +63,13 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
     def head(m):
         return F.concat(F.lit(BEGIN), m["role"], F.coalesce(F.concat(F.lit(" name="), m["name"]), F.lit("")), F.lit("\n"))
 
-    rendered = (
-        parts.join(people, F.col("conversation") == F.col("of"))
-        .withColumn("messages", F.transform("turns", message))
-        .withColumn("pieces", F.transform("messages", lambda m: F.concat(head(m), m["content"], F.lit(END))))
-        .withColumn("sizes", F.transform("pieces", F.length)))
-    said = F.filter(F.transform("messages", lambda m, i: F.struct(
-        (F.aggregate(F.slice("sizes", F.lit(1), i), F.lit(0), lambda a, b: a + b) + F.length(head(m))).alias("begin"),
-        (F.length(m["content"]) + len(END)).alias("length"), m["role"].alias("role"))), lambda x: x["role"] == "assistant")
+    rendered = parts.join(people, F.col("conversation") == F.col("of")).withColumn("messages", F.transform("turns", message))
+    # The speaker's own messages have another head than the one that others see.
+    longer = len("assistant") - len("user name=") - F.length("perspective")
+    trained = F.transform(F.filter("turns", lambda t: t["speaker"] == F.col("perspective")), lambda t, k: F.struct(
+        (t["before"] + F.col("shift") + k * longer + len(BEGIN + "assistant\n")).cast("int").alias("begin"),
+        (F.length(t["said"]) + len(END)).alias("length")))
     return rendered.select(
-        "conversation", "perspective", F.struct("block", "piece").alias("part"), "messages",
-        F.array_join("pieces", "").alias("text"), F.transform(said, lambda x: F.struct(x["begin"], x["length"])).alias("trained"))
+        "conversation", "perspective", "part", "messages",
+        F.array_join(F.transform("messages", lambda m: F.concat(head(m), m["content"], F.lit(END))), "").alias("text"),
+        trained.alias("trained"))

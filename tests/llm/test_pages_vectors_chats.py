@@ -58,6 +58,24 @@ def test_every_speaker_is_the_assistant_once(spark):
              (1, 3, "cy", None), (1, 200, "ann", "Bye"), (2, 0, "system", "alone"), (3, None, None, "who?"), (None, 1, "x", "y")]
     found = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
     assert {(r.conversation, r.perspective) for r in found} == {(1, "ann"), (1, "bob"), (1, "cy")}
-    first = next(r for r in found if r.perspective == "bob" and len(r.messages) == 4)
-    assert [(m.role, m.name) for m in first.messages] == [("system", None), ("user", "ann"), ("assistant", None), ("user", "cy")]
+    assert len(found) == 3
+    first = next(r for r in found if r.perspective == "bob")
+    assert [(m.role, m.name) for m in first.messages] == [
+        ("system", None), ("user", "ann"), ("assistant", None), ("user", "cy"), ("user", "ann")]
     assert [first.text[t.begin:t.begin + t.length] for t in first.trained] == ["Hello, Ann" + chat.END]
+
+
+def test_long_dialogues_stay_whole(spark, monkeypatch):
+    # Made-up turns, numbered like timestamps.
+    turns = [(1, 0, "system", "Be kind.")] + [(1, 1000 * k, ["ann", "bob", None][k % 3], f"line {k}") for k in range(1, 200)]
+    rows = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    whole = chat.rotate_perspectives(rows).collect()
+    assert [(r.part, [m.content for m in r.messages]) for r in whole] == [(0, [t[3] for t in turns])] * 2
+    monkeypatch.setattr(chat, "PART_CHARS", 3000)
+    cut = sorted(chat.rotate_perspectives(rows).collect(), key=lambda r: (r.perspective, r.part))
+    assert len(cut) > 4 and all(r.messages[0].content == "Be kind." for r in cut)
+    for name in ("ann", "bob"):
+        assert [m.content for r in cut if r.perspective == name for m in r.messages[1:]] == [t[3] for t in turns[1:]]
+    for r in whole + cut:
+        assert [r.text[t.begin:t.begin + t.length] for t in r.trained] == [
+            m.content + chat.END for m in r.messages if m.role == "assistant"]
