@@ -22,15 +22,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong "
                    "sub sup time tt u var wbr".split())
 # Never part of an article, nor is what they hold.
-DROPPED = frozenset("aside button canvas dialog footer form head iframe input menu nav noscript object script select "
+DROPPED = frozenset("aside button canvas dialog footer head iframe input menu nav noscript object script select "
                     "style svg template textarea title".split())
 DROPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
                           "search".split())
-# Words in the class or id of containers that hold something else than the article.
+# Words in the class or id of containers that mostly hold something else than the article.
 DROPPED_NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
                           "consent cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter "
                           "notice notices pagination popup promo promoted related respond share sharing sidebar signup "
                           "social sponsor sponsored subscribe toolbar widget".split())
+MARKS = ("article", "main", "h1")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+MARKED_WEIGHT = 10  # of text beside a mark, when looking for the article
 CLOSES_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
                              "header hr main menu nav ol p pre section table ul".split())
 SAME_CLOSES = {"li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr", "th": "tr", "option": "select"}
@@ -38,10 +41,10 @@ _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "dropped", "first", "last")
+    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "dropped", "named", "first", "last")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool, first: int):
-        self.tag, self.parent, self.dropped, self.first, self.last = tag, parent, dropped, first, first
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, named: bool, first: int):
+        self.tag, self.parent, self.dropped, self.named, self.first, self.last = tag, parent, dropped, named, first, first
         self.children: list[Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
@@ -54,11 +57,12 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.pieces: list[str] = []
-        self.root = self.node = Node("html", None, False, 0)
+        self.root = self.node = Node("html", None, False, False, 0)
         self.feed(html)
         self.close()
         while self.node:
             self._leave()
+        self._drop_named()
 
     def _leave(self) -> None:
         node, self.node = self.node, self.node.parent
@@ -90,18 +94,54 @@ class Page(HTMLParser):
         if tag in VOID:
             self.node.tags += 1
             return
-        self.node, parent = Node(tag, self.node, self.node.dropped or self._drops(tag, dict(attrs)), len(self.pieces)), self.node
+        own = dict(attrs)
+        dropped = self.node.dropped or self._drops(tag, own)
+        self.node, parent = Node(tag, self.node, dropped, self._is_named(tag, own), len(self.pieces)), self.node
         parent.children.append(self.node)
 
     def _drops(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if tag in DROPPED or tag == "header" and not self._in_article():
-            return True
-        if tag in ("article", "main", "h1") or not attrs:
-            return False
+        return tag in DROPPED or tag == "header" and not self._in_article() or "hidden" in attrs and tag not in MARKS
+
+    def _is_named(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        """Whether it looks like a container of something else than the article."""
+        if tag == "form" or not attrs:
+            return tag == "form"
         names = {x.lower() for k in ("class", "id") for x in _NAMES(attrs.get(k) or "")}
-        return bool(names & DROPPED_NAMES or "hidden" in attrs or "header" in names and not self._in_article()
+        return bool(names & DROPPED_NAMES or "header" in names and tag not in MARKS and not self._in_article()
                     or (attrs.get("role") or "").lower() in DROPPED_ROLES)
 
+    def _drop_named(self) -> None:
+        """Drop named containers and forms, except those around the article.
+
+        They cut the page into zones, as do articles inside them. The article
+        is in the zone with most text outside links and headings, where text
+        counts ``MARKED_WEIGHT`` times in a zone with one of ``MARKS``.
+        """
+        root = self.root
+        text, marked, named, open_nodes = {root: 0}, set(), [], [(root, root, True)]
+        while open_nodes:
+            node, zone, counts = open_nodes.pop()
+            counts = counts and node.tag != "a" and node.tag not in HEADINGS
+            if node.named and node.tag not in MARKS:
+                named.append(node)
+                zone = node
+            elif node.tag in ("article", "main") and zone is not root:
+                zone = node
+            if node.tag in MARKS and not (node.named and zone is node):
+                marked.add(zone)
+            text[zone] = text.get(zone, 0) + (node.chars if counts else 0)
+            open_nodes.extend((x, zone, counts) for x in reversed(node.children) if not x.dropped)
+        if not named:
+            return
+        around, node = set(), max(text, key=lambda z: text[z] * (MARKED_WEIGHT if z in marked else 1))
+        while node:
+            around.add(node)
+            node = node.parent
+        for node in named:
+            if node not in around:
+                node.dropped = True
+                self.pieces[node.first:node.last] = [""] * (node.last - node.first)
+
     def _in_article(self) -> bool:
         node = self.node
         while node and node.tag not in ("article", "main"):
@@ -181,7 +221,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """``(id_col, url_col, text, n_chars)``, one row per row of ``pages``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and reader comments are left out. Character references are decoded; white
+    and reader comments are left out; a form or container named like one of
+    them stays if the article is in it. Character references are decoded; white
     space within a block and between blocks becomes one space. Null, empty and
     broken html give what text they have. Other columns are ignored.
     """

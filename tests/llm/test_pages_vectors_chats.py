@@ -22,6 +22,18 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("begin, end", [
+    ('<div class="content-sidebar-wrap">', "</div>"), ('<form id="page"><div class="has-sidebar">', "</div></form>"),
+    ("<main><h1>Title</h1><div class='social-wrap'>", "</div></main>"), ("<form>", "</form><div>(c) us</div>"), ("", "")])
+@pytest.mark.parametrize("tag", ["article", "div", "article class=comments-open"])
+def test_wrappers_keep_the_article(begin, end, tag):
+    story = "This is a long text that says something about a thing."
+    html = (f"{begin}<div class=sidebar><a href=/>Top</a> news</div><{tag}><p>{story}</p><a class=share>Tell comment</a><p>{story}</p></{tag.split()[0]}>"
+            f"<div id=comments><article class=comment><p>A comment, {story}</p></article></div>{end}")
+    found = main_text(html)
+    assert f"{story} {story}" in found and "comment" not in found and "news" not in found
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 0), (2, None, None, 0)], "page_id long, url string, html string, text int")
     found = extract_main_text(pages).orderBy("page_id").collect()
