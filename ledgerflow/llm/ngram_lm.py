@@ -12,31 +12,36 @@ Letters say little about which whole words are frequent, so each word's
 probability is part that of the word-frequency model, in which all unseen words
 are one, and part that of its letters. A text's probability is the mean over
 several such parts.
+
+All counts stay in stored tables, however rare the n-gram or word. Texts are
+dealt into chunks; each chunk looks up its distinct n-grams and words by a join.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerflow.llm import text as tx
 from ledgerflow.session import stage_table
 
 ORDER = 6
 START, SPACE, END = 0xFE, 0x20, 0xFF  # start and end marks: bytes that no UTF-8 text has
-CONTEXT_SHARE = 1 / (1 << 20)  # contexts rarer than that are left to shorter ones
-WORD_SHARE = 1 / (1 << 22)  # rarer words are looked up by a join
+CHUNK_BYTES = 1 << 24  # of texts that look up their n-grams and words together
 END_WORD = -1  # the end, counted as a word
 EM_STEPS = 25
 HELD_OUT_FOLDS = 8  # one in so many training texts is held out to learn the weights
 WORD_PARTS = (0.1, 0.3, 0.5, 0.7, 0.9)  # of whole words in the mixed probability
-_MERGE_KEYS = 4_000_000
+BUCKETS = 64  # of context frequencies, by powers of two
+RATIO_STEPS = 64  # to each power of two, in the histograms that weights are learned from
 
 
 def _byte_keys(block: tx.Block, data: np.ndarray, found: tx.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -69,110 +74,110 @@ def _byte_keys(block: tx.Block, data: np.ndarray, found: tx.Words) -> tuple[np.n
     return keys[events], begins[:-1]
 
 
-def _add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    keys, where = np.unique(np.concatenate(keys), return_inverse=True)
-    return keys, np.bincount(where, np.concatenate(counts), len(keys)).astype(np.int64)
+def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each text's chunk: consecutive texts of a task."""
+    first, size = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        if len(batch):
+            ends = size + np.cumsum(np.asarray(pc.binary_length(batch.column("text"))), dtype=np.int64)
+            size = int(ends[-1])
+            yield batch.append_column("chunk", pa.array(first + ends // CHUNK_BYTES))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of n-grams (kind 0), those of held-out texts (2), and of words (1)
-    over a task's texts."""
-    held: dict[int, tuple[list, list]] = {0: ([], []), 1: ([], []), 2: ([], [])}
-
-    def flush(kind: int) -> pa.RecordBatch:
-        keys, counts = _add_up(*held[kind])
-        held[kind] = [], []
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(counts)], ["kind", "key", "n"])
+    """The distinct n-grams and words of each chunk, with how often they occur
+    in its training texts, and in those of them that are held out."""
+    chunk, parts = None, {False: [], True: []}
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        for word, found in parts.items():
+            if found:
+                keys, where = np.unique(np.concatenate([k for k, _, _ in found]), return_inverse=True)
+                n, held = (np.bincount(where, np.concatenate([c * counted[k] for _, c, counted in found]), len(keys)).astype(np.int64)
+                           for k in (0, 1))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(keys), chunk)), pa.array(np.full(len(keys), word)), pa.array(keys.view(np.int64)),
+                     pa.array(n), pa.array(held)], ["chunk", "word", "key", "n", "held"])
+                found.clear()
 
     for batch in batches:
-        for block in tx.blocks(batch.column(0), 4 * tx.BLOCK_BYTES):
-            data, found = tx.lower_ascii(block.data), tx.words(block)
-            words = tx.word_hashes(data, found)
-            ends = np.full(block.rows, END_WORD, np.int64).view(np.uint64)
-            grams, begins = _byte_keys(block, data, found)
-            firsts = np.append(begins, len(grams))[found.bounds + np.arange(block.rows + 1)]
-            out = np.repeat(np.asarray(batch.column(1).slice(block.first, block.rows).to_pylist(), bool), np.diff(firsts))
-            for kind, keys in ((0, grams[~out]), (2, grams[out]), (1, np.concatenate([words, ends]))):
-                keys, counts = np.unique(keys, return_counts=True)
-                held[kind][0].append(keys)
-                held[kind][1].append(counts)
-                if sum(map(len, held[kind][0])) > _MERGE_KEYS:
-                    yield flush(kind)
-    for kind in held:
-        if held[kind][0]:
-            yield flush(kind)
-
-
-@dataclass
-class LetterModel:
-    """For each n-gram length, sorted n-grams with their mixed probabilities,
-    and sorted contexts with the weight that they leave to shorter ones."""
-
-    grams: list[np.ndarray]
-    chances: list[np.ndarray]
-    contexts: list[np.ndarray]
-    left: list[np.ndarray]
-
-    def chance(self, keys: np.ndarray) -> np.ndarray:
-        """The probability of each key's last byte after those before it."""
-        out, open_keys = np.ones(len(keys)), np.arange(len(keys))
-        for n in range(len(self.grams), 0, -1):
-            own = keys[open_keys] & np.uint64(2 ** (8 * n) - 1)
-            at, seen = _find(self.grams[n - 1], own)
-            out[open_keys[seen]] *= self.chances[n - 1][at[seen]]
-            open_keys, own = open_keys[~seen], own[~seen]
-            at, seen = _find(self.contexts[n - 1], own >> np.uint64(8))
-            out[open_keys[seen]] *= self.left[n - 1][at[seen]]
-        out[open_keys] /= 256
-        return out
-
-
-def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
-    return at, table[at] == keys if len(table) else np.zeros(len(keys), bool)
-
-
-def fit_letter_model(tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> LetterModel:
-    """From n-grams, their counts, and how many of these are held out, for each
-    length, shortest first. All n-grams of a context are there, or none."""
-    model = LetterModel([], [], [], [])
-    for grams, counts, held in tables:
-        order = np.argsort(grams)
-        grams, counts, held = grams[order], counts[order].astype(np.float64), held[order].astype(np.float64)
-        contexts, at = np.unique(grams >> np.uint64(8), return_inverse=True)
-        totals = np.bincount(at, counts, len(contexts))
-        shorter = model.chance(grams)
-        bucket = np.log2(totals).astype(np.int64)
-        without = (counts - held) / np.maximum(totals - np.bincount(at, held, len(contexts)), 1)[at]
-        weights = np.full(int(bucket.max(initial=0)) + 1, 0.5)
-        mass = np.bincount(bucket[at], held, len(weights)) + 1
-        for _ in range(EM_STEPS):
-            own = weights[bucket[at]] * without
-            share = own / (own + (1 - weights[bucket[at]]) * shorter)
-            weights = np.clip((np.bincount(bucket[at], held * share, len(weights)) + 0.5) / mass, 0.001, 0.999)
-        own = weights[bucket]
-        model.chances.append(own[at] * counts / totals[at] + (1 - own[at]) * shorter)
-        model.grams.append(grams)
-        model.contexts.append(contexts)
-        model.left.append(1 - own)
-    return model
-
-
-def _learn_letters(ngrams: DataFrame) -> LetterModel:
-    """Fit to ``(key, n, held)``. Only contexts with ``CONTEXT_SHARE`` of all bytes are
-    collected: a bounded number, whatever the size of the corpus."""
-    length = F.explode(F.sequence(F.lit(1), F.lit(ORDER)))
-    key = F.expr("key & (shiftleft(1L, 8 * length) - 1)")
-    grams = ngrams.select("key", "n", "held", length.alias("length")).groupBy("length", key.alias("gram")).agg(
-        F.sum("n").alias("n"), F.sum("held").alias("held"))
-    grams = stage_table(grams.withColumn("context", F.shiftright("gram", 8)), "grams")
-    total = grams.where("length = 1").agg(F.sum("n")).first()[0] or 0
-    common = grams.groupBy("length", "context").agg(F.sum("n").alias("seen")).where(F.col("seen") >= CONTEXT_SHARE * total)
-    kept = grams.join(common, ["length", "context"], "left_semi").select("length", "gram", "n", "held").toArrow()
-    length, gram, n, held = (np.asarray(kept.column(k)) for k in range(4))
-    return fit_letter_model([(gram[length == k].astype(np.uint64), n[length == k], held[length == k])
-                             for k in range(1, ORDER + 1)])
+        chunks = np.asarray(batch.column("chunk"))
+        use = np.asarray(batch.column("use"))
+        edges = [0, *(np.flatnonzero(np.diff(chunks)) + 1), len(chunks)]
+        for a, b in zip(edges, edges[1:]):
+            if a < b and chunks[a] != chunk:
+                yield from flush()
+                chunk = chunks[a]
+            for block in tx.blocks(batch.column("text").slice(a, b - a), 4 * tx.BLOCK_BYTES):
+                data, found = tx.lower_ascii(block.data), tx.words(block)
+                grams, begins = _byte_keys(block, data, found)
+                firsts = np.append(begins, len(grams))[found.bounds + np.arange(block.rows + 1)]
+                tokens = np.insert(tx.word_hashes(data, found), found.bounds[1:], np.int64(END_WORD).astype(np.uint64))
+                its_use = use[a + block.first:a + block.first + block.rows]
+                for word, keys, sizes in ((False, grams, np.diff(firsts)), (True, tokens, np.diff(found.bounds) + 1)):
+                    each = np.repeat(its_use, sizes)
+                    for kind, counted in enumerate(((0, 0), (1, 0), (1, 1))):  # other, training and held-out texts
+                        if (its_use == kind).any():
+                            parts[word].append((*np.unique(keys[each == kind], return_counts=True), counted))
+    yield from flush()
+
+
+def _with_frequencies(ngrams: DataFrame) -> DataFrame:
+    """For each n-gram of ``ORDER`` bytes ``(key, n, held)`` and each length k,
+    the counts of its last k bytes (``n_k``, ``held_k``) and of what stands
+    before the last one of these (``all_k``, ``all_held_k``)."""
+    def tail(column: Column, size: int) -> Column:
+        return column.bitwiseAND(F.lit(2 ** (8 * size) - 1))
+
+    before = F.shiftright("key", 8)
+    out = ngrams
+    # Two bytes have few values: small tables. Longer ones lie together by their last three bytes.
+    for of, names, sizes in ((before, ("all", "all_held"), range(0, ORDER)), (F.col("key"), ("n", "held"), range(1, ORDER + 1))):
+        shift = int(names[0] == "all")
+        for size in sizes:
+            if size < 3:
+                sums = ngrams.groupBy(tail(of, size).alias("tail")).agg(
+                    *[F.sum(c).alias(f"{name}_{size + shift}") for c, name in zip(("n", "held"), names)])
+                out = out.join(F.broadcast(sums), tail(of, size) == F.col("tail")).drop("tail")
+        out = out.withColumns({f"tail_{size}": tail(of, size) for size in sizes if size > 2}).repartition("tail_3")
+        for size in reversed(sizes):
+            if size > 2:
+                same = Window.partitionBy(*[f"tail_{k}" for k in range(3, size + 1)])
+                out = out.withColumns({f"{name}_{size + shift}": F.sum(c).over(same) for c, name in zip(("n", "held"), names)})
+        out = out.drop(*[f"tail_{size}" for size in sizes])
+    return out
+
+
+def _learn_weights(found: list) -> list[float]:
+    """The weight of the longer context for each frequency bucket, from
+    ``(bucket, n, ratio)``: how many held-out bytes it makes how much likelier."""
+    bucket, n = np.array([r[0] for r in found], np.int64), np.array([r[1] for r in found], np.float64)
+    ratio = np.array([0.0 if r[2] is None else 2.0 ** r[2] for r in found])
+    weights, mass = np.full(BUCKETS, 0.5), np.bincount(bucket, n, BUCKETS) + 1
+    for _ in range(EM_STEPS):
+        own = weights[bucket] * ratio
+        share = own / (own + 1 - weights[bucket])
+        weights = np.clip((np.bincount(bucket, n * share, BUCKETS) + 0.5) / mass, 0.001, 0.999)
+    return weights.tolist()
+
+
+def letter_chances(ngrams: DataFrame) -> DataFrame:
+    """``(key, chance)``: the probability of each n-gram's last byte after those
+    before it, from all n-grams ``(key, n, held)``. ``n`` is 0 for those to be
+    scored only. Only histograms of the held-out bytes are collected."""
+    table = stage_table(_with_frequencies(ngrams), "frequencies")
+    chance = F.lit(1 / 256)
+    for k in range(1, ORDER + 1):
+        n, held, total, all_held = (F.col(f"{name}_{k}") for name in ("n", "held", "all", "all_held"))
+        bucket = F.when(total > 0, F.floor(F.log2(total)).cast("int"))
+        without = (n - held) / F.greatest(total - all_held, F.lit(1))
+        ratio = F.when(without > 0, F.log2(without / chance))
+        seen = table.where("held > 0").select(bucket.alias("bucket"), "held", ratio.alias("ratio"))
+        weights = _learn_weights(seen.groupBy("bucket", F.round(F.col("ratio") * RATIO_STEPS).alias("step")).agg(
+            F.sum("held"), F.sum(F.col("ratio") * F.col("held")) / F.sum("held")).drop("step").collect())
+        weight = F.coalesce(F.get(F.array(*map(F.lit, weights)), bucket), F.lit(0.0))
+        chance = weight * n / F.greatest(total, F.lit(1)) + (1 - weight) * chance
+    return table.select("key", chance.alias("chance"))
 
 
 def _mixed(by_word: np.ndarray, by_letters: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -182,29 +187,30 @@ def _mixed(by_word: np.ndarray, by_letters: np.ndarray, begins: np.ndarray) -> n
     return most + np.log10((10 ** (each - most)).mean(0))
 
 
-def _scorer(shared):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, common, logs, chances, new_chance, end_chance = shared.value
-        for batch in batches:
-            for block in tx.blocks(batch.column(1), 4 * tx.BLOCK_BYTES):
+def _scorer(below: float):
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        word, keys, values = (np.asarray(known[c]) for c in ("word", "key", "value"))
+        tables = []
+        for own in (~word, word):
+            order = np.argsort(keys[own])
+            tables += [keys[own][order], values[own][order]]
+        grams, chances, words, counts = tables
+        out = []
+        for batch in texts.to_batches():
+            for block in tx.blocks(batch.column("text"), 4 * tx.BLOCK_BYTES):
                 data, found = tx.lower_ascii(block.data), tx.words(block)
-                keys, begins = _byte_keys(block, data, found)
-                keys, where = np.unique(keys, return_inverse=True)
-                by_letters = 10 ** np.add.reduceat(np.log10(model.chance(keys))[where], begins)
-                words = tx.word_hashes(data, found).view(np.int64)
-                at, known = _find(common, words)
-                ends = found.bounds[1:] + np.arange(block.rows)
-                by_word = np.full(len(begins), end_chance)
-                by_word[np.delete(np.arange(len(begins)), ends)] = np.where(known, chances[at], new_chance) if len(common) else new_chance
-                scores = _mixed(by_word, np.maximum(by_letters, 1e-300), np.append(0, ends[:-1] + 1))
-                text = np.repeat(np.arange(block.rows), np.diff(found.bounds))
-                rare = np.concatenate([[0], np.cumsum(~known)])[found.bounds].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, block.rows), pa.array(np.diff(found.bounds)),
-                     pa.array(np.bincount(text[known], minlength=block.rows).astype(np.int64)),
-                     pa.array(np.bincount(text[known], logs[at[known]], block.rows).astype(np.float64)), pa.array(scores),
-                     pa.ListArray.from_arrays(pa.array(rare), pa.array(words[~known]))],
-                    ["id", "n_words", "n_common", "common_score", "score", "rare"])
+                own, begins = _byte_keys(block, data, found)
+                own, where = np.unique(own.view(np.int64), return_inverse=True)
+                by_letters = 10 ** np.add.reduceat(np.log10(chances[np.searchsorted(grams, own)])[where], begins)
+                tokens = np.insert(tx.word_hashes(data, found).view(np.int64), found.bounds[1:], END_WORD)
+                n = counts[np.searchsorted(words, tokens)]
+                firsts = found.bounds[:-1] + np.arange(block.rows)
+                by_word = np.log10(n + 1) - below
+                out.append(pa.table({
+                    "id": batch.column("id").slice(block.first, block.rows), "n_tokens": np.diff(found.bounds) + 1,
+                    "n_known": np.add.reduceat((n > 0).astype(np.int64), firsts), "base_score": np.add.reduceat(by_word, firsts),
+                    "score": _mixed(10**by_word, np.maximum(by_letters, 1e-300), firsts)}))
+        return pa.concat_tables(out)
 
     return score
 
@@ -215,38 +221,24 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     Per row of ``docs``: ``n_tokens`` (words and one end), ``n_known`` (those
     that occur in training texts), ``train_tokens`` (all training tokens),
     ``base_score`` (log10 probability by word frequencies, one added to each)
-    and ``score`` (log10 probability by the letter model). A null text is an
-    empty one: only its end is scored. Rows with the same id count as one
-    text in ``n_known`` and ``base_score``. Other columns are ignored. Without
-    training texts, every byte is equally likely.
-
-    Word counts of any size are joined, not broadcast: scoring tasks hold the
-    words with at least ``WORD_SHARE`` of all tokens, of which there can only
-    be so many, and hand on the others.
+    and ``score`` (log10 probability by the letter model and word frequencies).
+    A null text is an empty one: only its end is scored. Other columns are
+    ignored. Without training texts, every byte is equally likely.
     """
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
     held = F.pmod(F.xxhash64(id_col), F.lit(HELD_OUT_FOLDS)) == 0
-    counts = docs.where(training).select(text, held.alias("held")).mapInArrow(_count, "kind int, key long, n long")
-    counts = stage_table(counts.groupBy((F.col("kind") == 1).alias("word"), "key").agg(
-        F.sum("n").alias("n"), F.sum(F.when(F.col("kind") == 2, F.col("n")).otherwise(0)).alias("held")), "counts")
-    words = counts.where("word").select("key", "n")
-    distinct, total = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    model = _learn_letters(counts.where("not word"))
-    below = math.log10(total + distinct + 1)
-    common = words.where(F.col("n") >= max(WORD_SHARE * total, 2)).toArrow()
-    keys, n = np.asarray(common["key"]), np.asarray(common["n"])
-    order = np.argsort(keys)
-    ends = words.where(F.col("key") == END_WORD).agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (model, keys[order], np.log10(n[order] + 1.0) - below, (n[order] + 1) / 10**below, 10**-below, (ends + 1) / 10**below))
-    scored = stage_table(docs.select(F.col(id_col).cast("long").alias("id"), text).mapInArrow(
-        _scorer(shared), "id long, n_words long, n_common long, common_score double, score double, rare array<long>"), "scored")
-    rare = scored.select("id", F.explode("rare").alias("key")).groupBy("key", "id").agg(F.count(F.lit(1)).alias("times"))
-    found = rare.join(words, "key", "left").groupBy("id").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("n_rare"),
-        F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 1.0) - below)).alias("rare_score"))
-    return scored.join(found, "id", "left").select(
-        F.col("id").alias(id_col), (F.col("n_words") + 1).alias("n_tokens"),
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + int(ends > 0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) + math.log10(ends + 1) - below).alias("base_score"), "score")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
+                        F.when(training, F.when(held, 2).otherwise(1)).otherwise(0).alias("use"))
+    texts = stage_table(texts.mapInArrow(_deal, "id long, text string, use int, chunk long"), "texts")
+    found = stage_table(texts.select("text", "use", "chunk").mapInArrow(
+        _count, "chunk long, word boolean, key long, n long, held long"), "found")
+    counts = stage_table(found.groupBy("word", "key").agg(F.sum("n").alias("n"), F.sum("held").alias("held")), "counts")
+    words = counts.where("word")
+    distinct, total = words.where("n > 0").agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    values = letter_chances(counts.where("not word").select("key", "n", "held")).select(
+        F.lit(False).alias("word"), "key", F.col("chance").alias("value"))
+    values = values.union(words.select("word", "key", F.col("n").cast("double")))
+    known = found.select("chunk", "word", "key").join(values, ["word", "key"]).select("chunk", "word", "key", "value")
+    scored = texts.select("chunk", "id", "text").groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
+        _scorer(math.log10(total + distinct + 1)), "id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+                         "base_score", "score")

@@ -175,12 +175,24 @@ def test_language_model_scores(docs, made_up):
             assert row.base_score == pytest.approx(sum(np.log10(counts[t] + 1) - below for t in tokens))
 
 
-def test_letter_model_is_a_distribution():
-    grams = np.array([b"ab"[k % 2] + (b"ab"[k // 2] << 8) for k in range(4)], np.uint64)
-    one = (np.array([97, 98], np.uint64), np.array([6, 4]), np.array([1, 1]))
-    model = ngram_lm.fit_letter_model([one, (grams, np.array([3, 2, 4, 1]), np.array([1, 0, 1, 0]))])
-    for before in (97, 98, 120):
-        assert model.chance(np.arange(256, dtype=np.uint64) + np.uint64(before << 8)).sum() == pytest.approx(1)
+def test_letter_model_is_a_distribution(spark):
+    counts = {b"....aa": (3, 1), b"....ab": (4, 1), b"....ba": (2, 0), b"....bb": (1, 0)}
+    counts = {int.from_bytes(k, "big"): v for k, v in counts.items()}
+    befores = [int.from_bytes(b, "big") << 8 for b in (b"....a", b"....b", b"....x", b"abcda")]
+    keys = {before + k for before in befores for k in range(256)}
+    rows = [(k, *counts.get(k, (0, 0))) for k in keys]
+    found = dict(map(tuple, ngram_lm.letter_chances(spark.createDataFrame(rows, "key long, n long, held long")).collect()))
+    assert found.keys() == keys
+    for before in befores:
+        assert sum(found[before + k] for k in range(256)) == pytest.approx(1)
+
+
+def test_rare_contexts_and_words_count_in_large_corpora(spark):
+    # Made-up texts: a long one, and a short one that occurs once in training.
+    rows = [(1, "ab cd " * 1_500_000, 1), (2, "quixotic zephyr", 1), (3, "quixotic zephyr", 0), (4, "zephotic quixyr", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
+    score = {r.doc_id: r.score for r in ngram_lm.score_texts(docs, docs["n"] == 1).collect()}
+    assert score[2] == score[3] > score[4] + 1 and score[3] > -15
 
 
 @pytest.fixture(scope="module")
