@@ -23,7 +23,6 @@ LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 
 COMMON_WORDS = 16  # of each language
-COMMON_WORD_CHARS = 4  # common words are short; this bounds how many are counted
 CLASSES = ("lower", "upper", "digit", "symbol", "other")
 LEAST_CHARS_TO_COMPARE = 100
 LEAST_WORDS_TO_COMPARE = 50
@@ -74,10 +73,9 @@ def _divergence(p: Column, q: Column) -> Column:
 
 
 def common_words(words: DataFrame) -> DataFrame:
-    """``(lang, common)``: each language's commonest short words, from
+    """``(lang, common)``: each language's commonest words, from
     ``(lang, words)``. Counted over all texts; ties go by the word."""
-    short = words.select("lang", F.explode(F.filter("words", lambda w: F.length(w) <= COMMON_WORD_CHARS)).alias("word"))
-    counts = short.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    counts = words.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
     return top.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common"))
@@ -103,7 +101,7 @@ def measure_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = rows.join(common, F.col("lang").eqNullSafe(F.col("its_lang")), "left")
     count = {name: F.length("text") - F.length(F.regexp_replace("text", pattern, ""))
              for name, pattern in (("n_symbols", SYMBOLS), ("letters", r"\p{L}+"), ("upper", r"\p{Lu}+"), ("digit", "[0-9]+"))}
-    common_here = F.filter("words", lambda w: (F.length(w) <= COMMON_WORD_CHARS) & F.array_contains("common", w))
+    common_here = F.filter("words", lambda w: F.array_contains("common", w))
     measured = rows.select(
         "id", "lang", F.size("words").cast("long").alias("n_words"),
         (F.length("text") - F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", ""))).alias("spaces"),

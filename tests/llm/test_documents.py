@@ -175,6 +175,11 @@ def test_language_model_scores(docs, made_up):
             assert row.base_score == pytest.approx(sum(np.log10(counts[t] + 1) - below for t in tokens))
 
 
+def test_common_words_have_any_length(spark):
+    words = spark.createDataFrame([("de", ["und", "Geschwindigkeit", "Geschwindigkeit"])], "lang string, words array<string>")
+    assert [tuple(r) for r in quality.common_words(words).collect()] == [("de", ["Geschwindigkeit", "und"])]
+
+
 def test_letter_model_is_a_distribution(spark):
     counts = {b"....aa": (3, 1), b"....ab": (4, 1), b"....ba": (2, 0), b"....bb": (1, 0)}
     counts = {int.from_bytes(k, "big"): v for k, v in counts.items()}
