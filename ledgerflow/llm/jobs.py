@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (chat, html_text, language_id, mixing, near_dedup, ngram_lm, pieces, quality, token_records,
-                            vector_dedup)
+from ledgerflow.llm import (chat, html_text, language_id, mixing, near_dedup, ngram_lm, pieces, quality, source_audit,
+                            token_records, vector_dedup)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +71,8 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each document's faults, and whether it is worth keeping."""
     return quality.measure_quality(_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in the words they use."""
+    return source_audit.source_divergence(_table(spark, folder, "documents"))
