@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (chat, html_text, language_id, mixing, near_dedup, ngram_lm, pieces, quality, source_audit,
-                            token_records, vector_dedup)
+from ledgerflow.llm import (chat, hard_negatives, html_text, language_id, mixing, near_dedup, ngram_lm, pieces, quality,
+                            source_audit, token_records, top_k, vector_dedup)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,6 +73,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.measure_quality(_table(spark, folder, "documents"))
 
 
+def top_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others."""
+    return top_k.top_matches(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def hard_negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding. One label in seven is moved
+    on by one, so that labels and vectors don't always agree."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, label)
+
+
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ in the words they use."""
     return source_audit.source_divergence(_table(spark, folder, "documents"))
