@@ -13,16 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.parse import PARSE_CTES
-from ledgerflow.schemas import ACCOUNT_HIGH, ACCOUNT_LOW, LEDGER_COLUMNS
+from ledgerflow.schemas import ACCOUNT_HIGH, ACCOUNT_LOW, EDGE_SPACE_REGEX, LEDGER_COLUMNS
 from ledgerflow.session import broadcast_if_at_most
 
 # Largest deduplicated chart broadcast to the ledger side; a larger chart is
 # joined with a shuffle instead.
 CHART_BROADCAST_ROWS = 1_000_000
 
-# Leading and trailing white space, as removed before comparing labels.
-EDGE_SPACE_REGEX = r"^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+$"
-
 
 def normal_form(label: Column | str) -> Column:
     """A label with surrounding white space removed, then lower-cased."""

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import batch, chart, history, layout, parse, profile, reconcile, reports, review, star
+from ledgerflow.operators import (batch, causes, chart, conform, history, layout, parse, profile, reconcile, reports, restatements,
+                                  review, star)
 from ledgerflow.plans import ingest
 from ledgerflow.session import run_folder, stage_table
 from ledgerflow.sources import sinks
@@ -218,6 +219,17 @@ def file_overlap_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch.file_overlap_conflicts(_long(spark, tables_dir))
 
 
+def restatement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each balance, and when it was the latest."""
+    t = _tables(spark, tables_dir)
+    return restatements.restatement_history(parse.parse_trial_balance(t.manifest(), t.cells()), t.workbook_files())
+
+
+def mismatch_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What explains consolidated amounts that differ from their subsidiaries."""
+    return causes.mismatch_causes(_tables(spark, tables_dir).group_balances())
+
+
 def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from each workbook's period end to its arrival, and lateness."""
     t = _tables(spark, tables_dir)
@@ -266,6 +278,20 @@ def ledger_replace_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_ledger_table(spark, path)
 
 
+def conformed_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analysis-ready ledger, written as a table and read back."""
+    t = _tables(spark, tables_dir)
+    path = f"{run_folder(spark, 'conform')}/conformed_ledger"
+    sinks.overwrite_table(conform.conformed_ledger(t.ledger(), t.chart()), path)
+    return spark.read.parquet(path)
+
+
+def income_statement_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category lines per company and month beside the year before."""
+    t = _tables(spark, tables_dir)
+    return conform.income_statement_yoy(conform.conformed_ledger(t.ledger(), t.chart()))
+
+
 def date_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Period labels that do not parse as MM/dd/yyyy, with row counts."""
     return history.date_parse_failures(_tables(spark, tables_dir).ledger())

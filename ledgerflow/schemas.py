@@ -25,6 +25,12 @@ MISMATCH_TOLERANCE = Decimal("0.000001")
 PERIOD_FORMAT = "MM/dd/yyyy"
 PERIOD_REGEX = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
+# Month names as period labels abbreviate them.
+MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
+
+# Leading and trailing white space, as removed before comparing labels.
+EDGE_SPACE_REGEX = r"^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+$"
+
 # Text amount cells read as missing, as spreadsheet readers treat them by
 # default: the empty string and these exact spellings.
 MISSING_AMOUNT_TOKENS = (
@@ -63,6 +69,20 @@ WORKBOOK_FILES_SCHEMA = T.StructType([
     T.StructField("sheet_names", T.ArrayType(T.StringType())),
 ])
 
+WORKBOOK_CONTENT_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+GROUP_BALANCES_SCHEMA = T.StructType([
+    T.StructField("group_id", T.LongType()),
+    T.StructField("Company_name", T.StringType()),
+    T.StructField("Account_number", T.LongType()),
+    T.StructField("period", T.DateType()),
+    T.StructField("Metric", T.StringType()),
+    T.StructField("Cost", CENTS_TYPE),
+])
+
 CELLS_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("sheet_name", T.StringType()),

@@ -13,8 +13,10 @@ from pyspark.sql.types import StructType
 from ledgerflow.schemas import (
     CELLS_SCHEMA,
     CHART_SCHEMA,
+    GROUP_BALANCES_SCHEMA,
     LEDGER_SCHEMA,
     MANIFEST_SCHEMA,
+    WORKBOOK_CONTENT_SCHEMA,
     WORKBOOK_FILES_SCHEMA,
 )
 
@@ -54,6 +56,18 @@ class TableFolder:
         """The accumulated enriched ledger (``ledger_history``)."""
         return read_parquet(self.spark, self.path("ledger_history"), LEDGER_SCHEMA)
 
+    def workbooks(self) -> DataFrame:
+        """Whole workbook files (``xlsx_files``): path and content."""
+        return read_parquet(self.spark, self.path("xlsx_files"), WORKBOOK_CONTENT_SCHEMA)
+
+    def workbook_manifest(self) -> DataFrame:
+        """Registry of the sheets of those files (``xlsx_manifest``)."""
+        return read_parquet(self.spark, self.path("xlsx_manifest"), MANIFEST_SCHEMA)
+
+    def group_balances(self) -> DataFrame:
+        """Monthly balances of company groups (``group_balances``)."""
+        return read_parquet(self.spark, self.path("group_balances"), GROUP_BALANCES_SCHEMA)
+
 
 def read_catalog_table(spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
     """Read a catalog table (``catalog.schema.table``), projected to ``schema``'s

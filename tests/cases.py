@@ -1,6 +1,7 @@
 """Pairs of (job over a table folder, reference SQL) checked against DuckDB."""
 
-from ledgerflow.operators import batch, chart, history, layout, parse, profile, reconcile, reports, review, star
+from ledgerflow.operators import (batch, causes, chart, conform, history, layout, parse, profile, reconcile, reports, restatements,
+                                  review, star)
 from ledgerflow.plans import folder_jobs as jobs
 from ledgerflow.plans import ingest
 
@@ -36,6 +37,10 @@ SQL_CASES = {
     "actual_vs_budget": (jobs.actual_vs_budget, batch.ACTUAL_VS_BUDGET_SQL),
     "restated_balances_latest": (jobs.restated_balances_latest, batch.RESTATED_BALANCES_LATEST_SQL),
     "file_overlap_conflicts": (jobs.file_overlap_conflicts, batch.FILE_OVERLAP_CONFLICTS_SQL),
+    "restatement_history": (jobs.restatement_history, restatements.RESTATEMENT_HISTORY_SQL),
+    "mismatch_causes": (jobs.mismatch_causes, causes.MISMATCH_CAUSES_SQL),
+    "conformed_ledger": (jobs.conformed_ledger, conform.CONFORMED_LEDGER_SQL),
+    "income_statement_yoy": (jobs.income_statement_yoy, conform.INCOME_STATEMENT_YOY_SQL),
     "late_deliveries": (jobs.late_deliveries, batch.LATE_DELIVERIES_SQL),
     "company_name_variants": (jobs.company_name_variants, history.COMPANY_NAME_VARIANTS_SQL),
     "recategorised_accounts": (jobs.recategorised_accounts, history.RECATEGORISED_ACCOUNTS_SQL),

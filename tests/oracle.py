@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["gl_accounts", "tb_manifest", "workbook_files", "sheet_cells", "ledger_history"]
+TABLES = ["gl_accounts", "tb_manifest", "workbook_files", "sheet_cells", "ledger_history", "group_balances"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
