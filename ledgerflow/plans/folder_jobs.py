@@ -15,7 +15,7 @@ from ledgerflow.operators import (batch, causes, chart, conform, history, layout
                                   review, star)
 from ledgerflow.plans import ingest
 from ledgerflow.session import run_folder, stage_table
-from ledgerflow.sources import sinks
+from ledgerflow.sources import ledger_table, sinks
 from ledgerflow.sources.tables import TableFolder
 
 
@@ -42,7 +42,7 @@ def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _seed_ledger_table(spark: SparkSession, t: TableFolder, label: str) -> str:
     """Copy the accumulated ledger into a ledger table the job may modify."""
     path = f"{run_folder(spark, label)}/ledger"
-    sinks.append_ledger(t.ledger(), path)
+    ledger_table.append_ledger(t.ledger(), path)
     return path
 
 
@@ -107,8 +107,8 @@ def category_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched rows of the batch, appended to a ledger table and returned."""
     path = f"{run_folder(spark, 'enrich')}/ledger"
-    sinks.append_ledger(_enriched(spark, tables_dir), path)
-    return sinks.read_ledger_table(spark, path)
+    ledger_table.append_ledger(_enriched(spark, tables_dir), path)
+    return ledger_table.read_ledger_table(spark, path)
 
 
 def net_by_company_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,23 +259,22 @@ def duplicate_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_dedup_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewrite the ledger keeping one copy of fully repeated workbooks: only
-    the partitions of those workbooks are replaced."""
+    """Replace the ledger rows of fully repeated workbooks by one copy."""
     t = _tables(spark, tables_dir)
     path = _seed_ledger_table(spark, t, "dedup-reruns")
-    stored = sinks.read_ledger_table(spark, path)
+    stored = ledger_table.read_ledger_table(spark, path)
     reruns = history.duplicate_loads(stored).select("file_name")
     cleaned = stage_table(stored.join(reruns, "file_name", "left_semi").dropDuplicates(), "reruns")
-    sinks.replace_ledger_files(cleaned, path)
-    return sinks.read_ledger_table(spark, path)
+    ledger_table.replace_ledger_files(cleaned, path)
+    return ledger_table.read_ledger_table(spark, path)
 
 
 def ledger_replace_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the new batch into the ledger, replacing re-delivered workbooks."""
     t = _tables(spark, tables_dir)
     path = _seed_ledger_table(spark, t, "replace-by-file")
-    sinks.replace_ledger_files(_enriched(spark, tables_dir), path)
-    return sinks.read_ledger_table(spark, path)
+    ledger_table.replace_ledger_files(_enriched(spark, tables_dir), path)
+    return ledger_table.read_ledger_table(spark, path)
 
 
 def conformed_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -419,6 +418,17 @@ def batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
                                f"{folder}/exports", f"{folder}/ledger")
 
 
+def xlsx_folder_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the registered XLSX workbooks and load them into a ledger table:
+    exports, enriched rows (returned) and a status for each registered sheet,
+    kept as the table ``status`` beside the ledger."""
+    t = _tables(spark, tables_dir)
+    folder = run_folder(spark, "xlsx-ingest")
+    status = ingest.ingest_workbook_files(spark, t.workbook_manifest(), t.workbooks(), t.chart(), f"{folder}/exports", f"{folder}/ledger")
+    sinks.overwrite_table(status, f"{folder}/status")
+    return ledger_table.read_ledger_table(spark, f"{folder}/ledger")
+
+
 def ledger_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export each sheet's long ledger as CSV; rows written per export."""
     t = _tables(spark, tables_dir)
@@ -432,7 +442,7 @@ def star_schema_from_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = ledger_path.rsplit("/", 1)[0]
     ingest.batch_ingest(spark, t.manifest(), t.workbook_files(), t.cells(), t.chart(),
                         f"{folder}/exports", ledger_path)
-    ledger = sinks.read_ledger_table(spark, ledger_path)
+    ledger = ledger_table.read_ledger_table(spark, ledger_path)
     return ingest.build_star_schema(spark, ledger, f"{folder}/star")
 
 

@@ -1,23 +1,20 @@
-"""Writers for the ledger, the star schema, quarantine tables and CSV exports.
+"""Writers for the star schema, quarantine tables, catalog tables and CSV exports.
 
 Tables are folders of Parquet (or another file format Spark writes) given by
-path. The enriched ledger is partitioned by ``file_name`` so a re-delivered
-workbook can replace exactly its own rows with a dynamic partition overwrite:
-each workbook's partition is swapped as a whole at job commit, and
-workbooks absent from the batch are untouched.
+path. The enriched ledger has a table of its own, in ``ledger_table``.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.layout import SHEET_KEY
-from ledgerflow.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
-
-LEDGER_PARTITION = "file_name"
+from ledgerflow.sources.files import files_in_folders, move_into_place, remove_folder
 
 
 def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
@@ -49,36 +46,6 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet",
     return observed_rows(obs)
 
 
-def _clustered_by_workbook(df: DataFrame) -> DataFrame:
-    """Cluster rows by workbook before a partitioned write, so each workbook
-    is written as few files; adaptive execution still splits a workbook too
-    large for one task and merges small ones (a rebalance, not a plain
-    repartition)."""
-    return df.select(*LEDGER_COLUMNS).hint("rebalance", LEDGER_PARTITION)
-
-
-def append_ledger(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Append enriched rows to the ledger table (partitioned by workbook)."""
-    return append_table(_clustered_by_workbook(df), path, fmt, [LEDGER_PARTITION])
-
-
-def replace_ledger_files(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Replace, per workbook, the ledger rows of every ``file_name`` present in
-    ``df``; other workbooks keep their rows. Each workbook's rows are swapped
-    all at once at commit (dynamic partition overwrite)."""
-    df, obs = counted(_clustered_by_workbook(df), f"replace:{path}")
-    (df.write.format(fmt).mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(LEDGER_PARTITION).save(path))
-    return observed_rows(obs)
-
-
-def read_ledger_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read the ledger table with its declared schema and column order."""
-    return (spark.read.format(fmt).schema(LEDGER_SCHEMA)
-            .option("basePath", path).load(path).select(*LEDGER_COLUMNS))
-
-
 # CSV settings that keep text exactly: quotes doubled inside quoted fields,
 # no trimming of leading or trailing spaces.
 CSV_OPTIONS = {
@@ -90,13 +57,13 @@ CSV_OPTIONS = {
 
 
 def write_ledger_exports(long_ledger: DataFrame, exports: DataFrame, export_root: str) -> None:
-    """Write the long ledger of each sheet in ``exports`` as CSV, one file per
-    ``output_csv``, replacing what that export held before.
+    """Write the long ledger of each sheet in ``exports`` as one CSV file, at
+    its ``output_csv`` below ``export_root``.
 
     ``exports`` has the sheet key, ``output_csv`` and the two key column names
-    of every sheet to write; ``long_ledger`` carries the sheet key. Files live
-    under ``export_root`` in folders named by destination
-    (``<export_root>/output_csv=<escaped value>/``).
+    of every sheet to write; ``long_ledger`` carries the sheet key. Files are
+    written in a folder of their own first and then renamed, so each replaces
+    the earlier one as a whole.
 
     Header lines are rows of the same write, sorted before the amounts, so an
     export without amounts is a header alone and replaces earlier rows like
@@ -104,7 +71,7 @@ def write_ledger_exports(long_ledger: DataFrame, exports: DataFrame, export_root
     first of their pairs of key column names. A file is written by one task
     that streams sorted rows; its size is bounded by what a sheet can hold.
     """
-    exports = exports.where(F.col("output_csv").isNotNull())
+    exports = exports.where(F.col("output_csv") != "")
     names = F.struct(F.coalesce("first_col_name", F.lit("_c0")), F.coalesce("second_col_name", F.lit("_c1")),
                      *[F.lit(c) for c in ("Company_name", "Date", "Metric", "Cost")])
     headers = exports.groupBy("output_csv").agg(F.min(names).alias("fields"))
@@ -116,21 +83,25 @@ def write_ledger_exports(long_ledger: DataFrame, exports: DataFrame, export_root
         .unionByName(headers.select("output_csv", F.to_csv("fields", CSV_OPTIONS).alias("value")),
                      allowMissingColumns=True)
     )
+    spark, written = exports.sparkSession, f"{export_root.rstrip('/')}/_written-{uuid.uuid4().hex}"
     (lines.withColumn("output_csv", F.coalesce("output_csv", F.lit("")))  # never null: the writer keeps the order
      .repartition("output_csv")
      .sortWithinPartitions("output_csv", *[F.col(c).asc_nulls_first() for c in place])
      .select("output_csv", "value")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("output_csv").text(export_root))
+     .write.partitionBy("output_csv").text(written))
+    move_into_place(spark, [(path, export_path(export_root, unquote(folder.removeprefix("output_csv="))))
+                            for folder, path in files_in_folders(spark, written)])
+    remove_folder(spark, written)
+
+
+def export_path(export_root: str, output_csv: str) -> str:
+    return f"{export_root.rstrip('/')}/{output_csv.lstrip('/')}"
 
 
 def read_ledger_export(spark: SparkSession, export_root: str, output_csv: str) -> DataFrame:
     """Read back one export, with the column names of its header line."""
-    lines = spark.read.schema("value string, output_csv string").text(export_root)
-    found = lines.where(F.col("output_csv") == output_csv).select(F.input_file_name().alias("file")).first()
-    if found is None:
-        raise FileNotFoundError(f"no export {output_csv} under {export_root}")
-    return spark.read.options(**CSV_OPTIONS).csv(unquote(found["file"]), header=True, multiLine=True)
+    path = re.sub(r"([\[\]{}*?,\\])", r"\\\1", export_path(export_root, output_csv))  # no pattern, but this very file
+    return spark.read.options(**CSV_OPTIONS).csv(path, header=True, multiLine=True)
 
 
 def append_catalog_table(df: DataFrame, name: str, fmt: str | None = None) -> int:

@@ -26,7 +26,8 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
-from decimal import Decimal, InvalidOperation
+from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
+from functools import partial
 from itertools import islice
 from typing import IO
 from xml.etree.ElementTree import iterparse
@@ -37,6 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.schemas import CELLS_SCHEMA
+from ledgerflow.session import stage_table
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -53,6 +55,9 @@ _LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _DAMAGED = (zipfile.BadZipFile, zlib.error, expat.ExpatError, SyntaxError, LookupError, ValueError, EOFError,
             NotImplementedError, RuntimeError)
 _CHUNK_CELLS = 50_000
+DECIMALS = 10  # of numbers
+FILES_PER_TASK = 200
+OUTCOME = "sheet"  # kind of the rows that tell which sheets were read
 
 
 def _q(tag: str) -> str:
@@ -136,11 +141,17 @@ def _sheet_parts(archive: zipfile.ZipFile) -> tuple[list[tuple[str, str]], bool]
 
 
 def plain_decimal(text: str) -> str:
-    """Number text without an exponent; text already plain is kept as is."""
-    if "e" not in text and "E" not in text:
+    """Number text without an exponent and with ``DECIMALS`` decimals at most,
+    which drops the noise of binary fractions; other text is kept as is."""
+    if "e" not in text.lower() and len(text.partition(".")[2]) <= DECIMALS:
         return text
     try:
-        return format(Decimal(text), "f")
+        number = Decimal(text)
+        if not number.is_finite() or abs(number.adjusted()) > 400:  # more than a spreadsheet can hold
+            return text
+        if number.as_tuple().exponent < -DECIMALS:
+            number = number.quantize(Decimal(1).scaleb(-DECIMALS), ROUND_HALF_UP, Context(prec=500))
+        return format(number, "f")
     except InvalidOperation:
         return text
 
@@ -208,8 +219,9 @@ def _is_whole(archive: zipfile.ZipFile, part: str | None) -> bool:
         return False
 
 
-def decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
-    """Cells of every whole sheet of one XLSX workbook."""
+def decode_workbook(path: str, content: bytes, outcomes: bool = False) -> Iterator[tuple]:
+    """Cells of every whole sheet of one XLSX workbook. With ``outcomes``, a row
+    of that kind follows those of each whole sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         sheets, date1904 = _sheet_parts(archive)
         strings = _shared_strings(archive)
@@ -219,6 +231,8 @@ def decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
                 with archive.open(part) as sheet:
                     for cell in _sheet_cells(sheet, strings, styles, date1904):
                         yield path, name, *cell
+                if outcomes:
+                    yield path, name, None, None, OUTCOME, "whole"
 
 
 def workbook_sheet_names(content: bytes) -> list[str] | None:
@@ -236,18 +250,42 @@ def workbook_sheet_names(content: bytes) -> list[str] | None:
 _CELL_COLUMNS = [f.name for f in CELLS_SCHEMA.fields]
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=_CELL_COLUMNS).astype({"row_idx": "Int32", "col_idx": "Int32"})
+
+
+def _decode_batches(batches: Iterator[pd.DataFrame], outcomes: bool = False) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            cells = decode_workbook(path, content)
+            cells = decode_workbook(path, content, outcomes)
             try:
                 while rows := list(islice(cells, _CHUNK_CELLS)):
-                    yield pd.DataFrame(rows, columns=_CELL_COLUMNS)
+                    yield _frame(rows)
+                opened = "opened"
             except _DAMAGED:
-                continue  # it did not open: reported by list_workbooks
+                opened = "unreadable"  # nothing was decoded: a workbook fails before its first sheet
+            if outcomes:
+                yield _frame([(path, None, None, None, OUTCOME, opened)])
+
+
+def decode_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cells and listing (``path``, ``sheet_names``) of the workbooks in
+    ``files`` (``path``, ``content``), each decoded once.
+
+    ``sheet_names`` holds the sheets that could be read to their end, NULL if
+    the workbook could not be opened. Files are spread over tasks by number,
+    since decoding takes far longer than moving them.
+    """
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK)
+    decoded = stage_table(files.select("path", "content").repartition(tasks, "path").mapInPandas(
+        partial(_decode_batches, outcomes=True), CELLS_SCHEMA), "decoded_workbooks")
+    outcome = F.col("kind") == OUTCOME
+    opened = F.bool_or(F.col("sheet_name").isNull() & (F.col("value") == "opened"))
+    listing = decoded.where(outcome).groupBy("path").agg(F.when(opened, F.collect_set("sheet_name")).alias("sheet_names"))
+    return decoded.where(~outcome), listing
 
 
-def _binary_files(spark: SparkSession, folder: str, only: DataFrame | None) -> DataFrame:
+def workbook_contents(spark: SparkSession, folder: str, only: DataFrame | None) -> DataFrame:
     """The folder's workbooks, or those whose ``path`` is in ``only``. Local
     files have plain paths, others the URI that Spark lists them by."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -262,7 +300,7 @@ def read_workbook_cells(spark: SparkSession, folder: str, only: DataFrame | None
 
     Files are spread over tasks; each task decodes whole files.
     """
-    files = _binary_files(spark, folder, only).select("path", "content")
+    files = workbook_contents(spark, folder, only).select("path", "content")
     return files.mapInPandas(_decode_batches, CELLS_SCHEMA)
 
 
@@ -275,7 +313,7 @@ def _listing_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def list_workbooks(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
     """The landing-folder listing: path, folder, file name, modification time,
     size and sheet names (NULL when the file cannot be opened)."""
-    files = _binary_files(spark, folder, only)
+    files = workbook_contents(spark, folder, only)
     names = files.select("path", "content").mapInPandas(
         _listing_batches, "path string, sheet_names array<string>")
     return (

@@ -3,9 +3,8 @@
 Arrivals come as a stream of landing-folder listing rows (``path``,
 ``modified_at``, ...). Each micro-batch parses only the sheets of the
 workbooks that arrived in it. Progress lives in the query's checkpoint, and
-every micro-batch writes its output to a folder named by its batch id with
-overwrite, so a batch replayed after a failure or restart rewrites the same
-rows instead of adding them again: each workbook lands exactly once.
+what a micro-batch writes is named by its batch id, so a batch replayed after a
+failure or restart adds nothing twice: each workbook lands exactly once.
 Late workbooks (restating old periods) are processed like any other; nothing
 is dropped for lateness.
 """
@@ -21,7 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.operators.chart import enrich_ledger
 from ledgerflow.operators.parse import parse_trial_balance
 from ledgerflow.operators.reconcile import consolidation_check_by_sheet
-from ledgerflow.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA, WORKBOOK_FILES_SCHEMA
+from ledgerflow.schemas import LEDGER_SCHEMA, WORKBOOK_FILES_SCHEMA
+from ledgerflow.sources.files import replace_text
+from ledgerflow.sources.ledger_table import append_ledger
 
 BATCH_COLUMN = "stream_batch"
 
@@ -65,10 +66,13 @@ def _trigger(writer, available_now: bool, interval: str):
 
 
 def start_incremental_ingest(listing: DataFrame, manifest: Callable[[], DataFrame],
-                             cells: Callable[[], DataFrame], chart: DataFrame, ledger_folder: str, checkpoint: str,
-                             available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+                             cells: Callable[[], DataFrame], chart: DataFrame, ledger_path: str, checkpoint: str,
+                             available_now: bool = True, interval: str = "1 minute", name: str = "stream") -> StreamingQuery:
     """Ingest workbooks as their listing rows arrive: parse and enrich each
-    arrival's registered sheets and append the rows to ``ledger_folder``.
+    arrival's registered sheets and append the rows to the ledger table.
+
+    Each micro-batch is one commit, known by the stream's ``name`` and the
+    batch's number. Streams that append to one table need different names.
 
     ``manifest`` and ``cells`` open their tables. They are called for every
     micro-batch: a table opened once would never show what lands later."""
@@ -76,7 +80,7 @@ def start_incremental_ingest(listing: DataFrame, manifest: Callable[[], DataFram
     def ingest(batch: DataFrame, batch_id: int) -> None:
         arrived_manifest, arrived_cells = arrived_sheets(batch, manifest().dropDuplicates(), cells())
         rows = enrich_ledger(parse_trial_balance(arrived_manifest, arrived_cells), chart)
-        _write_batch(rows, ledger_folder, batch_id)
+        append_ledger(rows, ledger_path, f"{name}-{batch_id}")
 
     writer = listing.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -102,19 +106,27 @@ def start_company_totals(ledger_rows: DataFrame, totals_folder: str, checkpoint:
                          available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Running net amount and row count per company (NULL included) over an
     append-only stream of ledger rows; the state lives in the checkpoint and
-    each micro-batch republishes the full, bounded per-company table."""
+    each micro-batch publishes the full per-company table. It is written beside
+    the earlier one; then the name in ``latest`` is replaced, so readers
+    (:func:`read_company_totals`) always find one that is whole."""
     totals = ledger_rows.groupBy("Company_name").agg(
         F.sum("Cost").alias("net_cost"), F.count(F.lit(1)).alias("rows"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(totals_folder)
+        batch.write.mode("overwrite").parquet(f"{totals_folder}/{BATCH_COLUMN}={batch_id}")
+        replace_text(batch.sparkSession, f"{totals_folder}/latest", f"{BATCH_COLUMN}={batch_id}")
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 
 
-def read_batches(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     """Rows written by the micro-batches of a stream, without the batch column."""
-    df = spark.read.parquet(folder).drop(BATCH_COLUMN)
-    return df.select(*(columns or LEDGER_COLUMNS))
+    return spark.read.parquet(folder).select(*columns)
+
+
+def read_company_totals(spark: SparkSession, totals_folder: str) -> DataFrame:
+    """The totals as last published."""
+    latest = spark.read.text(f"{totals_folder}/latest").first()["value"]
+    return spark.read.parquet(f"{totals_folder}/{latest}")

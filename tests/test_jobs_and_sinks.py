@@ -1,7 +1,6 @@
 """Writing jobs: batch ingest statuses and appends, CSV export round trip,
 replace-by-file, and the star-schema build."""
 
-import glob
 import os
 from decimal import Decimal
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import chart, history, parse
 from ledgerflow.plans import folder_jobs, ingest
 from ledgerflow.schemas import CELLS_SCHEMA, MANIFEST_SCHEMA
-from ledgerflow.sources import sinks
+from ledgerflow.sources import ledger_table, sinks
 from ledgerflow.sources.tables import TableFolder
 from tests.oracle import assert_same, duck
 
@@ -21,7 +20,7 @@ def test_batch_ingest_statuses_and_appends(spark, small_dir, scratch):
     status = ingest.batch_ingest(spark, t.manifest(), t.workbook_files(), t.cells(), t.chart(),
                                  f"{scratch}/exports", ledger_path)
     assert_same(status, duck(small_dir), ingest.BATCH_INGEST_SQL)
-    appended = sinks.read_ledger_table(spark, ledger_path)
+    appended = ledger_table.read_ledger_table(spark, ledger_path)
     ok_rows = status.where(F.col("status") == "ok").agg(F.sum("enriched_rows")).first()[0]
     assert appended.count() == ok_rows
     assert {r.status for r in status.collect()} >= {"ok", "missing_file"}
@@ -54,8 +53,8 @@ def test_csv_export_round_trip_keeps_text(spark, scratch):
     assert back.columns == ["Acct", "Label", "Company_name", "Date", "Metric", "Cost"]
     assert sorted(r.Label for r in back.collect()) == sorted(names)
     assert {r.Company_name for r in back.collect()} == {"North "}
-    headers = {open(f).readline().strip() for f in glob.glob(f"{root}/*/*.txt")}
-    assert headers == {"Acct,Label,Company_name,Date,Metric,Cost"}
+    with open(f"{root}/out/x.csv") as f:
+        assert f.readline().strip() == "Acct,Label,Company_name,Date,Metric,Cost"
     # Rewriting replaces the earlier content, also when no amounts are left.
     again = ingest.export_ledgers(manifest, cells_df.where("row_idx < 8"), root).collect()
     assert [r.rows_written for r in again] == [2] and sinks.read_ledger_export(spark, root, "/out/x.csv").count() == 2

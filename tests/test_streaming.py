@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.chart import enrich_ledger
 from ledgerflow.operators.parse import parse_trial_balance
 from ledgerflow.schemas import CELLS_SCHEMA, CHART_SCHEMA, MANIFEST_SCHEMA, WORKBOOK_FILES_SCHEMA
+from ledgerflow.sources.ledger_table import read_ledger_table
 from ledgerflow.streaming.landing import (
-    read_batches,
+    read_company_totals,
     read_ledger_stream,
     read_listing_stream,
     start_company_totals,
@@ -48,12 +49,12 @@ def test_incremental_ingest_survives_restart(spark, tmp_path):
 
     spark.createDataFrame(listing[:2], WORKBOOK_FILES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
     run()
-    assert read_batches(spark, ledger).count() == 4
+    assert read_ledger_table(spark, ledger).count() == 4
     run()  # restart with nothing new: nothing is repeated
-    assert read_batches(spark, ledger).count() == 4
+    assert read_ledger_table(spark, ledger).count() == 4
     spark.createDataFrame(listing[2:], WORKBOOK_FILES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
     run()
-    got = sorted(tuple(r) for r in read_batches(spark, ledger).collect())
+    got = sorted(tuple(r) for r in read_ledger_table(spark, ledger).collect())
     want = sorted(tuple(r) for r in enrich_ledger(parse_trial_balance(manifest.dropDuplicates(), cells),
                                                   chart).collect())
     assert got == want and len(got) == 6
@@ -70,7 +71,7 @@ def test_company_totals_stream(spark, tmp_path):
     for f in ("a.xlsx", "b.xlsx"):
         df.where(F.col("file_name") == f).coalesce(1).write.mode("append").parquet(landing)
         start_company_totals(read_ledger_stream(spark, landing, 1), totals, ckpt).awaitTermination()
-    got = {r.Company_name: (int(r.net_cost), r.rows) for r in spark.read.parquet(totals).collect()}
+    got = {r.Company_name: (int(r.net_cost), r.rows) for r in read_company_totals(spark, totals).collect()}
     assert got == {"North": (4, 2), None: (2, 1)}
 
 
@@ -95,4 +96,4 @@ def test_running_ingest_sees_cells_that_land_later(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert {r.file_name for r in read_batches(spark, folders["ledger"]).collect()} == {"a.xlsx", "b.xlsx"}
+    assert {r.file_name for r in read_ledger_table(spark, folders["ledger"]).collect()} == {"a.xlsx", "b.xlsx"}

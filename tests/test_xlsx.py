@@ -5,7 +5,8 @@ the test."""
 
 import zipfile
 
-from ledgerflow.sources.xlsx import _is_date_format, column_number, decode_workbook, list_workbooks, read_workbook_cells
+from ledgerflow.sources.xlsx import (_is_date_format, column_number, decode_workbook, decode_workbooks, list_workbooks, plain_decimal,
+                                     read_workbook_cells)
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -135,7 +136,7 @@ def damage(source, target, keep):
 def test_registered_workbooks_load_from_a_folder_beside_damaged_ones(spark, tmp_path):
     from ledgerflow.plans.ingest import ingest_workbooks
     from ledgerflow.schemas import CHART_SCHEMA, MANIFEST_SCHEMA
-    from ledgerflow.sources import sinks
+    from ledgerflow.sources import ledger_table
     from tests.test_golden import GRID
 
     folder = tmp_path / "in"
@@ -151,12 +152,29 @@ def test_registered_workbooks_load_from_a_folder_beside_damaged_ones(spark, tmp_
     data[at:at + 40] = b"\xff" * 40
     (folder / "packed.xlsx").write_bytes(data)
     (folder / "text.xlsx").write_bytes(b"not a workbook")
-    names = ["good", "cut", "packed", "text", "absent"]
+    names = ["good", "cut", "packed", "text", "absent", "good"]
     manifest = spark.createDataFrame(
         [(str(folder), f"{n}.xlsx", "TB", 2, 3, 4, 5, "Account_number", "Account_name", f"/out/{n}") for n in names],
         MANIFEST_SCHEMA)
+    in_range = {(r, c) for r, c, kind, v in GRID if c == 1 and kind == "number" and 40000 <= float(v) <= 100000}
     status = {r.file_name[:-5]: (r.status, r.long_rows) for r in ingest_workbooks(
         spark, manifest, str(folder), spark.createDataFrame([], CHART_SCHEMA), f"{tmp_path}/exports", f"{tmp_path}/ledger").collect()}
     assert status == {"good": ("ok", 13), "cut": ("missing_sheet", 0), "packed": ("missing_sheet", 0),
                       "text": ("unreadable", 0), "absent": ("missing_file", 0)}
-    assert {r.file_name for r in sinks.read_ledger_table(spark, f"{tmp_path}/ledger").collect()} == {"good.xlsx"}
+    loaded = ledger_table.read_ledger_table(spark, f"{tmp_path}/ledger").groupBy("file_name").count().collect()
+    enriched = sum(1 for r, c, kind, v in GRID if c >= 3 and r > 5 and kind == "number" and (r, 1) in in_range)
+    assert [tuple(r) for r in loaded] == [("good.xlsx", 2 * enriched)]  # registered twice, so loaded twice
+
+
+def test_numbers_lose_exponents_and_binary_noise():
+    assert [plain_decimal(x) for x in ("1.5E3", "1.23450000000E+03", "1234.5599999999999", "-0.00000000005", "12", "1e999999", "0.1")] == [
+        "1500", "1234.50000000", "1234.5600000000", "-0.0000000001", "12", "1e999999", "0.1"]
+
+
+def test_sheets_and_their_outcomes_come_from_one_pass(spark, tmp_path):
+    write(tmp_path / "a.xlsx")
+    damage(tmp_path / "a.xlsx", tmp_path / "b.xlsx", 500)
+    files = [(n, (tmp_path / n).read_bytes()) for n in ("a.xlsx", "b.xlsx")] + [("c.xlsx", b"made up: no workbook")]
+    cells, listing = decode_workbooks(spark.createDataFrame(files, "path string, content binary"))
+    assert {tuple(r) for r in cells.collect()} == set(decode_workbook("a.xlsx", files[0][1]))
+    assert {r.path: r.sheet_names for r in listing.collect()} == {"a.xlsx": ["TB"], "b.xlsx": [], "c.xlsx": None}
