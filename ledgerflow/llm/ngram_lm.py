@@ -1,216 +1,204 @@
-"""A language model of letter n-grams with deleted interpolation, and its
-scores of whole texts beside those of a plain word-frequency model.
-
-A text is its words (A-Z in lower case), a space behind each, and an end mark,
-byte by byte. The probability of a byte mixes its relative frequency after the
-last ``ORDER - 1`` bytes with that after fewer ones, down to a uniform one. How
-much the longer context counts depends on how often it was seen: each frequency
-bucket has a weight of its own, learned by expectation-maximisation on the
-counts of held-out documents.
-
-Letters say little about which whole words are frequent, so each word's
-probability is part that of the word-frequency model, in which all unseen words
-are one, and part that of its letters. A text's probability is the mean over
-several such parts.
-
-All counts stay in stored tables, however rare the n-gram or word. Texts are
-dealt into chunks; each chunk looks up its distinct n-grams and words by a join.
+"""A word n-gram model with deleted interpolation, and its scores of whole
+texts beside those of a plain word-frequency model.
+
+A text's tokens are its words (A-Z in lower case) and one end. The probability
+of a token after the one before it mixes the relative frequency of the two with
+the word-frequency model, in which all words that never occurred are one event.
+So the probabilities after every word add up to 1. How much the pair counts
+depends on how often the first word was seen: each frequency bucket has a weight
+of its own, learned by expectation-maximisation on documents whose counts are
+deleted from the rest.
+
+Texts are dealt into blocks. Each asks for the counts of its distinct words and
+pairs, which are summed over all blocks, however rare they are. Counts go back
+to the blocks in the order in which they were asked for.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerflow.llm import text as tx
-from ledgerflow.session import stage_table
+from ledgerflow.session import run_folder, stage_table
 
-ORDER = 6
-START, SPACE, END = 0xFE, 0x20, 0xFF  # start and end marks: bytes that no UTF-8 text has
-CHUNK_BYTES = 1 << 24  # of texts that look up their n-grams and words together
-END_WORD = -1  # the end, counted as a word
-EM_STEPS = 25
+START, END = 0, 1  # places of the marks among a block's words
+MARKS = np.array([2, 4], np.uint64)  # what they have instead of a hash
+BLOCK_BYTES = 1 << 22  # of texts
+BUCKET_TOKENS = 1 << 21  # for each bucket of counts
+FILE_BLOCK_BYTES = 1 << 24  # row groups of stored blocks, whose rows are large
 HELD_OUT_FOLDS = 8  # one in so many training texts is held out to learn the weights
-WORD_PARTS = (0.1, 0.3, 0.5, 0.7, 0.9)  # of whole words in the mixed probability
+EM_STEPS = 25
 BUCKETS = 64  # of context frequencies, by powers of two
 RATIO_STEPS = 64  # to each power of two, in the histograms that weights are learned from
+SCORED, TRAINING, HELD_OUT = 0, 1, 2  # what texts are used for; the last two count
+
+
+def _to_bytes(numbers: np.ndarray) -> bytes:
+    """Whole numbers as bytes, the lowest of all numbers first, which packs well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _from_bytes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
+class Pairs(NamedTuple):
+    """The tokens of a block, and its distinct words and pairs of tokens."""
 
+    word: np.ndarray  # of each token, among the block's words
+    before: np.ndarray  # the same of the token before it
+    pair: np.ndarray  # of each token, among the distinct pairs
+    keys: np.ndarray  # of all words, then of all pairs
+    n: np.ndarray  # how often each occurs
 
-def _byte_keys(block: tx.Block, data: np.ndarray, found: tx.Words) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte as the model sees it, that byte and the ``ORDER - 1``
-    before it in one number; and where each token begins. Tokens are a text's
-    words and its end."""
-    counts = np.diff(found.bounds)
-    sizes = np.ones(len(found.starts) + block.rows, np.int64)
-    ends = found.bounds[1:] + np.arange(block.rows)  # among the tokens
-    word = np.ones(len(sizes), bool)
-    word[ends] = False
-    sizes[word] = found.ends - found.starts + 1
-    begins = np.concatenate([[0], np.cumsum(sizes)])
-    at = begins[:-1] + (ORDER - 1) * np.repeat(np.arange(1, block.rows + 1), counts + 1)
-    out = np.full(int(begins[-1]) + (ORDER - 1) * block.rows, SPACE, np.uint8)
-    marks = np.concatenate([[0], at[ends][:-1] + 1])[:, None] + np.arange(ORDER - 1)
-    events = np.ones(len(out), bool)
-    events[marks] = False
-    letters = events.copy()
-    letters[at + sizes - 1] = False
-    out[marks], out[at[ends]] = START, END
-    inside = np.zeros(len(data) + 1, np.int8)
-    inside[found.starts] += 1
-    inside[found.ends] -= 1
-    out[letters] = data[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)]
-    wide = out.astype(np.uint64)
-    keys = wide.copy()
-    for k in range(1, ORDER):
-        keys[k:] |= wide[:-k] << np.uint64(8 * k)
-    return keys[events], begins[:-1]
+
+def _pairs(words: np.ndarray, word: np.ndarray, sizes: np.ndarray) -> Pairs:
+    before = np.empty_like(word)
+    before[1:] = word[:-1]
+    before[np.cumsum(sizes) - sizes] = START
+    both, pair, n = np.unique(before * len(words) + word, return_inverse=True, return_counts=True)
+    first, second = words[both // len(words)], words[both % len(words)]
+    # The last bit tells words from pairs.
+    keys = np.concatenate([words | np.uint64(1), tx.mix(first * np.uint64(0x9E3779B97F4A7C15) + second) & ~np.uint64(1)])
+    counts = np.bincount(word, minlength=len(words))
+    counts[START] = len(sizes)
+    return Pairs(word, before, pair, keys, np.concatenate([counts, n]))
 
 
 def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each text's chunk: consecutive texts of a task."""
-    first, size = TaskContext.get().partitionId() << 32, 0
+    """Blocks of texts that are used alike, one row each."""
+    block = TaskContext.get().partitionId() << 32
     for batch in batches:
-        if len(batch):
-            ends = size + np.cumsum(np.asarray(pc.binary_length(batch.column("text"))), dtype=np.int64)
-            size = int(ends[-1])
-            yield batch.append_column("chunk", pa.array(first + ends // CHUNK_BYTES))
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct n-grams and words of each chunk, with how often they occur
-    in its training texts, and in those of them that are held out."""
-    chunk, parts = None, {False: [], True: []}
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        for word, found in parts.items():
-            if found:
-                keys, where = np.unique(np.concatenate([k for k, _, _ in found]), return_inverse=True)
-                n, held = (np.bincount(where, np.concatenate([c * counted[k] for _, c, counted in found]), len(keys)).astype(np.int64)
-                           for k in (0, 1))
+        for use in (SCORED, TRAINING, HELD_OUT):
+            its = batch.filter(pa.array(np.asarray(batch.column("use")) == use))
+            for part in tx.blocks(its.column("text"), BLOCK_BYTES):
+                data, found = tx.lower_ascii(part.data), tx.words(part)
+                known, word, n = np.unique(tx.hashes_in_parts(data, found.starts, found.ends), return_inverse=True, return_counts=True)
+                order = np.argsort(-n)  # frequent words have small numbers
+                place = np.empty(len(order), np.uint32)
+                place[order] = np.arange(len(order)) + 2
+                words = np.concatenate([MARKS, known[order]])
+                tokens = np.insert(place[word], found.bounds[1:], END)
+                ids = its.column("id").slice(part.first, part.rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), chunk)), pa.array(np.full(len(keys), word)), pa.array(keys.view(np.int64)),
-                     pa.array(n), pa.array(held)], ["chunk", "word", "key", "n", "held"])
-                found.clear()
-
-    for batch in batches:
-        chunks = np.asarray(batch.column("chunk"))
-        use = np.asarray(batch.column("use"))
-        edges = [0, *(np.flatnonzero(np.diff(chunks)) + 1), len(chunks)]
-        for a, b in zip(edges, edges[1:]):
-            if a < b and chunks[a] != chunk:
-                yield from flush()
-                chunk = chunks[a]
-            for block in tx.blocks(batch.column("text").slice(a, b - a), 4 * tx.BLOCK_BYTES):
-                data, found = tx.lower_ascii(block.data), tx.words(block)
-                grams, begins = _byte_keys(block, data, found)
-                firsts = np.append(begins, len(grams))[found.bounds + np.arange(block.rows + 1)]
-                tokens = np.insert(tx.word_hashes(data, found), found.bounds[1:], np.int64(END_WORD).astype(np.uint64))
-                its_use = use[a + block.first:a + block.first + block.rows]
-                for word, keys, sizes in ((False, grams, np.diff(firsts)), (True, tokens, np.diff(found.bounds) + 1)):
-                    each = np.repeat(its_use, sizes)
-                    for kind, counted in enumerate(((0, 0), (1, 0), (1, 1))):  # other, training and held-out texts
-                        if (its_use == kind).any():
-                            parts[word].append((*np.unique(keys[each == kind], return_counts=True), counted))
-    yield from flush()
-
-
-def _with_frequencies(ngrams: DataFrame) -> DataFrame:
-    """For each n-gram of ``ORDER`` bytes ``(key, n, held)`` and each length k,
-    the counts of its last k bytes (``n_k``, ``held_k``) and of what stands
-    before the last one of these (``all_k``, ``all_held_k``)."""
-    def tail(column: Column, size: int) -> Column:
-        return column.bitwiseAND(F.lit(2 ** (8 * size) - 1))
-
-    before = F.shiftright("key", 8)
-    out = ngrams
-    # Two bytes have few values: small tables. Longer ones lie together by their last three bytes.
-    for of, names, sizes in ((before, ("all", "all_held"), range(0, ORDER)), (F.col("key"), ("n", "held"), range(1, ORDER + 1))):
-        shift = int(names[0] == "all")
-        for size in sizes:
-            if size < 3:
-                sums = ngrams.groupBy(tail(of, size).alias("tail")).agg(
-                    *[F.sum(c).alias(f"{name}_{size + shift}") for c, name in zip(("n", "held"), names)])
-                out = out.join(F.broadcast(sums), tail(of, size) == F.col("tail")).drop("tail")
-        out = out.withColumns({f"tail_{size}": tail(of, size) for size in sizes if size > 2}).repartition("tail_3")
-        for size in reversed(sizes):
-            if size > 2:
-                same = Window.partitionBy(*[f"tail_{k}" for k in range(3, size + 1)])
-                out = out.withColumns({f"{name}_{size + shift}": F.sum(c).over(same) for c, name in zip(("n", "held"), names)})
-        out = out.drop(*[f"tail_{size}" for size in sizes])
-    return out
-
-
-def _learn_weights(found: list) -> list[float]:
-    """The weight of the longer context for each frequency bucket, from
-    ``(bucket, n, ratio)``: how many held-out bytes it makes how much likelier."""
-    bucket, n = np.array([r[0] for r in found], np.int64), np.array([r[1] for r in found], np.float64)
-    ratio = np.array([0.0 if r[2] is None else 2.0 ** r[2] for r in found])
+                    [pa.array([x]) for x in (block, use, len(tokens))] + [pa.array([ids.to_pylist()], pa.list_(pa.int64()))]
+                    + [pa.array([_to_bytes(x)]) for x in (np.diff(found.bounds) + 1, tokens, words)],
+                    ["block", "use", "n_tokens", "ids", "sizes", "tokens", "words"])
+                block += 1
+
+
+def _of_row(row: dict) -> tuple[np.ndarray, Pairs]:
+    sizes = _from_bytes(row["sizes"], np.int64)
+    return sizes, _pairs(_from_bytes(row["words"], np.uint64), _from_bytes(row["tokens"], np.uint32).astype(np.int64), sizes)
+
+
+def _ask(bits: int) -> Callable:
+    """What each block asks for and adds: keys in order, cut by their first bits."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                pairs = _of_row(row)[1]
+                order = np.argsort(pairs.keys)
+                keys, n = pairs.keys[order], pairs.n[order].astype(np.int64) * (row["use"] != SCORED)
+                bucket = (keys >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+                first = np.flatnonzero(np.diff(bucket, prepend=-1))
+                for a, b in zip(first, [*first[1:], len(keys)]):
+                    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (
+                        int(bucket[a]), row["block"], row["use"], _to_bytes(keys[a:b]), _to_bytes(n[a:b]))], ["bucket", "block", "use", "keys", "n"])
+
+    return ask
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """For each key that a block has asked for its sum over all blocks
+    (``counts``), for held-out texts also that without all of these
+    (``deleted``). The first row has the number of distinct training words."""
+    rows = asked.select(["use", "keys", "n"]).to_pylist()
+    keys = [_from_bytes(r["keys"], np.uint64) for r in rows]
+    known, which = np.unique(np.concatenate(keys), return_inverse=True)
+    places = np.split(which, np.cumsum([len(k) for k in keys])[:-1])
+    total, deleted = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
+    for row, at in zip(rows, places):  # a block has each key once
+        n = _from_bytes(row["n"], np.int64)
+        total[at] += n
+        if row["use"] == TRAINING:
+            deleted[at] += n
+    is_word = (known & np.uint64(1) == 1) & (known != MARKS[START] + np.uint64(1))
+    return pa.table({
+        "block": asked["block"], "use": asked["use"], "bucket": asked["bucket"], "counts": pa.array([_to_bytes(total[at]) for at in places]),
+        "deleted": pa.array([_to_bytes(deleted[at]) if r["use"] == HELD_OUT else None for r, at in zip(rows, places)], pa.binary()),
+        "words": pa.array([int((total[is_word] > 0).sum()), *[0] * (len(rows) - 1)])})
+
+
+class Chances(NamedTuple):
+    """What is known about each token of a block."""
+
+    sizes: np.ndarray  # tokens of each text
+    n: np.ndarray  # how often the token occurs in training
+    base: np.ndarray  # its probability by word frequencies
+    context: np.ndarray  # how often the one before it occurs
+    ratio: np.ndarray  # the pair's relative frequency, in multiples of ``base``
+
+
+def _chances(block: pa.Table, answers: pa.Table, counts: str, below: int) -> Chances:
+    sizes, pairs = _of_row(block.to_pylist()[0])
+    n = np.empty(len(pairs.keys), np.int64)
+    n[np.argsort(pairs.keys)] = np.concatenate([_from_bytes(x, np.int64) for x in answers.sort_by("bucket")[counts].to_pylist()])
+    its, context, both = n[pairs.word], n[pairs.before], n[len(pairs.keys) - pairs.pair.max() - 1 + pairs.pair]
+    base = (its + 1) / below
+    return Chances(sizes, its, base, context, both / np.maximum(context, 1) / base)
+
+
+def _frequency_bucket(context: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum(context, 1)).astype(np.int64)
+
+
+def _compare(below: int) -> Callable:
+    """A histogram of how much likelier pairs make held-out tokens."""
+    def compare(block: pa.Table, answers: pa.Table) -> pa.Table:
+        found = _chances(block, answers, "deleted", below)
+        seen = found.context > 0
+        bucket, ratio = _frequency_bucket(found.context[seen]), found.ratio[seen]
+        step = np.where(ratio > 0, np.round(np.log2(np.where(ratio > 0, ratio, 1)) * RATIO_STEPS), -(1 << 20)).astype(np.int64)
+        keys, n = np.unique(np.stack([bucket, step], 1), axis=0, return_counts=True)
+        return pa.table({"bucket": keys[:, 0], "step": keys[:, 1], "n": n})
+
+    return compare
+
+
+def learn_weights(bucket: np.ndarray, n: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+    """The weight of pairs for each frequency bucket, from how many held-out
+    tokens they make how much likelier."""
     weights, mass = np.full(BUCKETS, 0.5), np.bincount(bucket, n, BUCKETS) + 1
     for _ in range(EM_STEPS):
         own = weights[bucket] * ratio
-        share = own / (own + 1 - weights[bucket])
-        weights = np.clip((np.bincount(bucket, n * share, BUCKETS) + 0.5) / mass, 0.001, 0.999)
-    return weights.tolist()
-
-
-def letter_chances(ngrams: DataFrame) -> DataFrame:
-    """``(key, chance)``: the probability of each n-gram's last byte after those
-    before it, from all n-grams ``(key, n, held)``. ``n`` is 0 for those to be
-    scored only. Only histograms of the held-out bytes are collected."""
-    table = stage_table(_with_frequencies(ngrams), "frequencies")
-    chance = F.lit(1 / 256)
-    for k in range(1, ORDER + 1):
-        n, held, total, all_held = (F.col(f"{name}_{k}") for name in ("n", "held", "all", "all_held"))
-        bucket = F.when(total > 0, F.floor(F.log2(total)).cast("int"))
-        without = (n - held) / F.greatest(total - all_held, F.lit(1))
-        ratio = F.when(without > 0, F.log2(without / chance))
-        seen = table.where("held > 0").select(bucket.alias("bucket"), "held", ratio.alias("ratio"))
-        weights = _learn_weights(seen.groupBy("bucket", F.round(F.col("ratio") * RATIO_STEPS).alias("step")).agg(
-            F.sum("held"), F.sum(F.col("ratio") * F.col("held")) / F.sum("held")).drop("step").collect())
-        weight = F.coalesce(F.get(F.array(*map(F.lit, weights)), bucket), F.lit(0.0))
-        chance = weight * n / F.greatest(total, F.lit(1)) + (1 - weight) * chance
-    return table.select("key", chance.alias("chance"))
-
-
-def _mixed(by_word: np.ndarray, by_letters: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """The log10 probability of each text from those of its tokens."""
-    each = np.stack([np.add.reduceat(np.log10(part * by_word + (1 - part) * by_letters), begins) for part in WORD_PARTS])
-    most = each.max(0)
-    return most + np.log10((10 ** (each - most)).mean(0))
-
-
-def _scorer(below: float):
-    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        word, keys, values = (np.asarray(known[c]) for c in ("word", "key", "value"))
-        tables = []
-        for own in (~word, word):
-            order = np.argsort(keys[own])
-            tables += [keys[own][order], values[own][order]]
-        grams, chances, words, counts = tables
-        out = []
-        for batch in texts.to_batches():
-            for block in tx.blocks(batch.column("text"), 4 * tx.BLOCK_BYTES):
-                data, found = tx.lower_ascii(block.data), tx.words(block)
-                own, begins = _byte_keys(block, data, found)
-                own, where = np.unique(own.view(np.int64), return_inverse=True)
-                by_letters = 10 ** np.add.reduceat(np.log10(chances[np.searchsorted(grams, own)])[where], begins)
-                tokens = np.insert(tx.word_hashes(data, found).view(np.int64), found.bounds[1:], END_WORD)
-                n = counts[np.searchsorted(words, tokens)]
-                firsts = found.bounds[:-1] + np.arange(block.rows)
-                by_word = np.log10(n + 1) - below
-                out.append(pa.table({
-                    "id": batch.column("id").slice(block.first, block.rows), "n_tokens": np.diff(found.bounds) + 1,
-                    "n_known": np.add.reduceat((n > 0).astype(np.int64), firsts), "base_score": np.add.reduceat(by_word, firsts),
-                    "score": _mixed(10**by_word, np.maximum(by_letters, 1e-300), firsts)}))
-        return pa.concat_tables(out)
+        weights = np.clip((np.bincount(bucket, n * own / (own + 1 - weights[bucket]), BUCKETS) + 0.5) / mass, 0.001, 0.999)
+    return weights
+
+
+def mixed(base: np.ndarray, context: np.ndarray, ratio: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The probability of each token: of the pair, with the weight of its
+    context's frequency bucket, and by word frequencies."""
+    weight = np.where(context > 0, weights[_frequency_bucket(context)], 0.0)
+    return base * (weight * ratio + 1 - weight)
+
+
+def _score(below: int, weights: np.ndarray) -> Callable:
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        found = _chances(block, answers, "counts", below)
+        first = np.cumsum(found.sizes) - found.sizes
+        chance = mixed(found.base, found.context, found.ratio, weights)
+        return pa.table({
+            "id": block["ids"].combine_chunks().flatten(), "n_tokens": found.sizes, "n_known": np.add.reduceat((found.n > 0).astype(np.int64), first),
+            "base_score": np.add.reduceat(np.log10(found.base), first), "score": np.add.reduceat(np.log10(chance), first)})
 
     return score
 
@@ -221,24 +209,33 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     Per row of ``docs``: ``n_tokens`` (words and one end), ``n_known`` (those
     that occur in training texts), ``train_tokens`` (all training tokens),
     ``base_score`` (log10 probability by word frequencies, one added to each)
-    and ``score`` (log10 probability by the letter model and word frequencies).
-    A null text is an empty one: only its end is scored. Other columns are
-    ignored. Without training texts, every byte is equally likely.
+    and ``score`` (log10 probability by the n-gram model). A null text is an
+    empty one: only its end is scored. Repeated rows are texts of their own.
+    Other columns are ignored. Without training texts, all scores are 0; an
+    empty table gives an empty result.
     """
     held = F.pmod(F.xxhash64(id_col), F.lit(HELD_OUT_FOLDS)) == 0
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
-                        F.when(training, F.when(held, 2).otherwise(1)).otherwise(0).alias("use"))
-    texts = stage_table(texts.mapInArrow(_deal, "id long, text string, use int, chunk long"), "texts")
-    found = stage_table(texts.select("text", "use", "chunk").mapInArrow(
-        _count, "chunk long, word boolean, key long, n long, held long"), "found")
-    counts = stage_table(found.groupBy("word", "key").agg(F.sum("n").alias("n"), F.sum("held").alias("held")), "counts")
-    words = counts.where("word")
-    distinct, total = words.where("n > 0").agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    values = letter_chances(counts.where("not word").select("key", "n", "held")).select(
-        F.lit(False).alias("word"), "key", F.col("chance").alias("value"))
-    values = values.union(words.select("word", "key", F.col("n").cast("double")))
-    known = found.select("chunk", "word", "key").join(values, ["word", "key"]).select("chunk", "word", "key", "value")
-    scored = texts.select("chunk", "id", "text").groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
-        _scorer(math.log10(total + distinct + 1)), "id long, n_tokens long, n_known long, base_score double, score double")
-    return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-                         "base_score", "score")
+    use = F.when(training, F.when(held, HELD_OUT).otherwise(TRAINING)).otherwise(SCORED)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), use.alias("use"))
+    path = f"{run_folder(docs.sparkSession, 'language-model')}/blocks"
+    texts.mapInArrow(_deal, "block long, use long, n_tokens long, ids array<long>, sizes binary, tokens binary, words binary").write.option(
+        "parquet.block.size", FILE_BLOCK_BYTES).parquet(path)
+    blocks = docs.sparkSession.read.parquet(path)
+
+    sums = {r["use"]: r["n"] for r in blocks.groupBy("use").agg(F.sum("n_tokens").alias("n")).collect()}
+    total, held_out = sum(n for use, n in sums.items() if use != SCORED), sums.get(HELD_OUT, 0)
+    bits = (sum(sums.values()) // BUCKET_TOKENS).bit_length()
+    asked = blocks.select("block", "use", "sizes", "tokens", "words").mapInArrow(_ask(bits), "bucket long, block long, use long, keys binary, n binary")
+    answers = stage_table(asked.groupBy("bucket").applyInArrow(
+        _answer, "block long, use long, bucket long, counts binary, deleted binary, words long"), "answers")
+    below = total + (answers.agg(F.sum("words")).first()[0] or 0) + 1
+
+    def answered(rows: DataFrame, counts: str, work: Callable, schema: str) -> DataFrame:
+        wanted = answers.where(F.col(counts).isNotNull()).select("block", "bucket", counts)
+        return rows.drop("use", "n_tokens").groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(work, schema)
+
+    seen = answered(blocks.where(F.col("use") == HELD_OUT), "deleted", _compare(below - held_out), "bucket long, step long, n long")
+    seen = np.array(seen.groupBy("bucket", "step").agg(F.sum("n")).collect(), np.int64).reshape(-1, 3)
+    weights = learn_weights(seen[:, 0], seen[:, 2], 2.0 ** (seen[:, 1] / RATIO_STEPS))
+    scored = answered(blocks, "counts", _score(below, weights), "id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -55,14 +55,7 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _distinct(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[Tokens, np.ndarray]:
     """The distinct tokens among those at ``starts`` and ``ends``, and which one each is."""
-    hashes = np.empty(len(starts), np.uint64)
-    first = 0
-    while first < len(starts):  # in parts, as hashing takes many bytes for each byte of text
-        last = max(int(np.searchsorted(ends, starts[first] + tx.BLOCK_BYTES, "right")), first + 1)
-        at = starts[first]
-        hashes[first:last] = tx.word_hashes(data[at:ends[last - 1]], tx.Words(starts[first:last] - at, ends[first:last] - at, None))
-        first = last
-    known, at, which = np.unique(hashes, return_index=True, return_inverse=True)
+    known, at, which = np.unique(tx.hashes_in_parts(data, starts, ends), return_index=True, return_inverse=True)
     return Tokens(data, starts[at], ends[at], known), which
 
 

@@ -117,3 +117,16 @@ def word_hashes(data: np.ndarray, found: Words) -> np.ndarray:
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_KEYS[data] * power[:len(data)], out=total[1:])
     return mix((total[found.ends] - total[found.starts]) * inverse[found.starts])
+
+
+def hashes_in_parts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The same hashes for words at these places, computed part by part, since
+    hashing takes many bytes for each byte of text."""
+    hashes = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        last = max(int(np.searchsorted(ends, starts[first] + BLOCK_BYTES, "right")), first + 1)
+        at = starts[first]
+        hashes[first:last] = word_hashes(data[at:ends[last - 1]], Words(starts[first:last] - at, ends[first:last] - at, None))
+        first = last
+    return hashes

@@ -180,16 +180,55 @@ def test_common_words_have_any_length(spark):
     assert [tuple(r) for r in quality.common_words(words).collect()] == [("de", ["Geschwindigkeit", "und"])]
 
 
-def test_letter_model_is_a_distribution(spark):
-    counts = {b"....aa": (3, 1), b"....ab": (4, 1), b"....ba": (2, 0), b"....bb": (1, 0)}
-    counts = {int.from_bytes(k, "big"): v for k, v in counts.items()}
-    befores = [int.from_bytes(b, "big") << 8 for b in (b"....a", b"....b", b"....x", b"abcda")]
-    keys = {before + k for before in befores for k in range(256)}
-    rows = [(k, *counts.get(k, (0, 0))) for k in keys]
-    found = dict(map(tuple, ngram_lm.letter_chances(spark.createDataFrame(rows, "key long, n long, held long")).collect()))
-    assert found.keys() == keys
-    for before in befores:
-        assert sum(found[before + k] for k in range(256)) == pytest.approx(1)
+def test_scores_equal_plain_counts_of_words_and_pairs(spark, monkeypatch):
+    weights = np.linspace(0.2, 0.9, ngram_lm.BUCKETS)
+    monkeypatch.setattr(ngram_lm, "learn_weights", lambda *seen: weights)
+    monkeypatch.setattr(ngram_lm, "BUCKET_TOKENS", 300)
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices("abcdefgh", range(1, 9), k=rng.randrange(9))) for _ in range(300)] + ["A new b", None, ""]
+    docs = spark.createDataFrame([(k, t, k < 250) for k, t in enumerate(texts)], "doc_id long, text string, use boolean")
+    found = {r.doc_id: r for r in ngram_lm.score_texts(docs.repartition(3), docs["use"]).collect()}
+    tokens = [[*(t or "").lower().split(), "END"] for t in texts]
+    words = collections.Counter(t for its in tokens[:250] for t in its)
+    pairs = collections.Counter(p for its in tokens[:250] for p in zip(["START", *its], its))
+    before = words + collections.Counter({"START": 250})
+    below = words.total() + len(words) + 1
+    for k, its in enumerate(tokens):
+        score = 0.0
+        for first, word in zip(["START", *its], its):
+            weight = weights[int(np.log2(before[first]))] if before[first] else 0.0
+            score += np.log10(weight * pairs[first, word] / max(before[first], 1) + (1 - weight) * (words[word] + 1) / below)
+        assert found[k].score == pytest.approx(score)
+        assert found[k].base_score == pytest.approx(sum(np.log10((words[t] + 1) / below) for t in its))
+
+
+def test_weights_follow_held_out_tokens():
+    # In bucket 2, pairs explain 3 of 10 tokens; in bucket 5 all of them.
+    weights = ngram_lm.learn_weights(np.array([2, 2, 5]), np.array([7000, 3000, 9000]), np.array([0, 1e6, 1e6]))
+    assert weights[2] == pytest.approx(0.3, abs=0.01) and weights[5] > 0.99 and weights[9] == 0.5
+
+
+def test_pairs_make_held_out_texts_likelier(spark):
+    rng = random.Random(4)
+    after = {w: rng.choices("abcdefghijklmnop", k=3) for w in "abcdefghijklmnop"}
+    texts = []
+    for _ in range(400):
+        its = [rng.choice("abcdefghijklmnop")]
+        while len(its) < 30:
+            its.append(rng.choice(after[its[-1]]))
+        texts.append(" ".join(its))
+    docs = spark.createDataFrame([(k, t, k % 4 > 0) for k, t in enumerate(texts)], "doc_id long, text string, use boolean")
+    held_out = [r for r in ngram_lm.score_texts(docs, docs["use"]).collect() if r.doc_id % 4 == 0]
+    assert sum(r.score for r in held_out) > 0.6 * sum(r.base_score for r in held_out)
+
+
+def test_continuations_add_up_to_one():
+    """Counts after one context: three known words, and all unseen ones as one event."""
+    n, pair = np.array([5, 3, 1, 0]), np.array([4, 1, 0, 0])
+    base = (n + 1) / (n.sum() + 3 + 1)
+    for context in (5, 0):
+        chance = ngram_lm.mixed(base, np.full(4, context), pair / 5 / base * (context > 0), np.linspace(0.1, 0.9, ngram_lm.BUCKETS))
+        assert chance.sum() == pytest.approx(1)
 
 
 def test_rare_contexts_and_words_count_in_large_corpora(spark):
