@@ -29,7 +29,7 @@ MIN_DOCS = 3  # of its language that hold a term
 TOP_TERMS = 200
 SCALE = 10**9  # of shares
 BLOCK_BYTES = 1 << 22  # of texts whose chunks are counted together
-BUCKET_BYTES = 1 << 24  # of texts for each bucket of chunks and terms
+BUCKET_BYTES = 1 << 23  # of texts for each bucket of chunks and terms
 CELLS = 1 << 20  # of terms by sources that are compared at a time
 PACK = "bucket int, tokens string, counts binary, docs binary"
 
