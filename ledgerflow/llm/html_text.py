@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,13 +27,18 @@ DROPPED = frozenset("aside button canvas dialog footer head iframe input menu na
                     "style svg template textarea title".split())
 DROPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
                           "search".split())
-# Words in the class or id of containers that mostly hold something else than the article.
-DROPPED_NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
-                          "consent cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter "
-                          "notice notices pagination popup promo promoted related respond share sharing sidebar signup "
-                          "social sponsor sponsored subscribe toolbar widget".split())
+# Words in the class or id of containers that hold something else than the article.
+DROPPED_NAMES = frozenset("ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment commentlist comments "
+                          "consent cookie cookies copyright disqus footer gdpr login menu nav navbar navigation newsletter "
+                          "pagination sidebar signup sponsored subscribe".split())
+# The same of containers that may just as well be a part of it. They go if they
+# hold little text, or much of it is links.
+DOUBTFUL_NAMES = frozenset("banner modal notice notices popup promo promoted related respond share sharing social sponsor toolbar "
+                           "widget".split())
+LITTLE_TEXT = 200
 MARKS = ("article", "main", "h1")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | {"p", "blockquote", "pre"}  # blocks of text, which are no containers
 MARKED_WEIGHT = 10  # of text beside a mark, when looking for the article
 CLOSES_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
                              "header hr main menu nav ol p pre section table ul".split())
@@ -41,10 +47,11 @@ _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "dropped", "named", "first", "last")
+    __slots__ = ("tag", "parent", "depth", "children", "chars", "tags", "link_chars", "link_tags", "density", "dropped", "named", "first", "last")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool, named: bool, first: int):
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, named: str, first: int):
         self.tag, self.parent, self.dropped, self.named, self.first, self.last = tag, parent, dropped, named, first, first
+        self.depth = parent.depth + 1 if parent else 0
         self.children: list[Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
@@ -57,27 +64,26 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.pieces: list[str] = []
-        self.root = self.node = Node("html", None, False, False, 0)
+        self.root = self.node = Node("html", None, False, "", 0)
+        self.open: defaultdict[str, list[int]] = defaultdict(list)  # depths of the open elements of each tag
         self.feed(html)
         self.close()
         while self.node:
             self._leave()
+        self._settle_doubts()
         self._drop_named()
 
     def _leave(self) -> None:
         node, self.node = self.node, self.node.parent
         node.last = len(self.pieces)
+        if self.node:
+            self.open[node.tag].pop()
 
     def _close(self, tag: str, within: str = "") -> None:
         """Leave the nearest open ``tag``, unless one of ``within`` is nearer."""
-        node = self.node
-        while node.parent and node.tag != tag:
-            if node.tag in within.split():
-                return
-            node = node.parent
-        if node.parent:
-            until = node.parent
-            while self.node is not until:
+        depth = self.open[tag][-1] if self.open[tag] else 0
+        if depth and not any(self.open[x] and self.open[x][-1] > depth for x in within.split()):
+            while self.node.depth >= depth:
                 self._leave()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -98,24 +104,44 @@ class Page(HTMLParser):
         dropped = self.node.dropped or self._drops(tag, own)
         self.node, parent = Node(tag, self.node, dropped, self._is_named(tag, own), len(self.pieces)), self.node
         parent.children.append(self.node)
+        self.open[tag].append(self.node.depth)
 
     def _drops(self, tag: str, attrs: dict[str, str | None]) -> bool:
         return tag in DROPPED or tag == "header" and not self._in_article() or "hidden" in attrs and tag not in MARKS
 
-    def _is_named(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        """Whether it looks like a container of something else than the article."""
+    def _is_named(self, tag: str, attrs: dict[str, str | None]) -> str:
+        """Whether its names say that it holds something else than the article:
+        ``yes``, ``maybe`` or nothing. A block of text is only known by a class
+        of its own, as ids of headings and paragraphs tell their topic."""
         if tag == "form" or not attrs:
-            return tag == "form"
+            return "yes" if tag == "form" else ""
+        if tag in PROSE:
+            return "yes" if DROPPED_NAMES & set((attrs.get("class") or "").lower().split()) else ""
         names = {x.lower() for k in ("class", "id") for x in _NAMES(attrs.get(k) or "")}
-        return bool(names & DROPPED_NAMES or "header" in names and tag not in MARKS and not self._in_article()
-                    or (attrs.get("role") or "").lower() in DROPPED_ROLES)
+        if names & DROPPED_NAMES or (attrs.get("role") or "").lower() in DROPPED_ROLES or (
+                "header" in names and tag not in MARKS and not self._in_article()):
+            return "yes"
+        return "maybe" if names & DOUBTFUL_NAMES else ""
+
+    def _settle_doubts(self) -> None:
+        """Decide on containers with doubtful names by what they hold."""
+        nodes = [self.root]
+        for node in nodes:
+            nodes.extend(x for x in node.children if not x.dropped)
+        text, links = {}, {}
+        for node in reversed(nodes):
+            text[node] = node.chars + sum(text.get(x, 0) for x in node.children)
+            links[node] = text[node] if node.tag == "a" else sum(links.get(x, 0) for x in node.children)
+            if node.named == "maybe" and text[node] >= LITTLE_TEXT and 3 * links[node] <= text[node]:
+                node.named = ""
 
     def _drop_named(self) -> None:
         """Drop named containers and forms, except those around the article.
 
         They cut the page into zones, as do articles inside them. The article
         is in the zone with most text outside links and headings, where text
-        counts ``MARKED_WEIGHT`` times in a zone with one of ``MARKS``.
+        counts ``MARKED_WEIGHT`` times in a zone with one of ``MARKS``, and as
+        many times less in a named one.
         """
         root = self.root
         text, marked, named, open_nodes = {root: 0}, set(), [], [(root, root, True)]
@@ -133,7 +159,7 @@ class Page(HTMLParser):
             open_nodes.extend((x, zone, counts) for x in reversed(node.children) if not x.dropped)
         if not named:
             return
-        around, node = set(), max(text, key=lambda z: text[z] * (MARKED_WEIGHT if z in marked else 1))
+        around, node = set(), max(text, key=lambda z: text[z] * (MARKED_WEIGHT if z in marked else 1) / (MARKED_WEIGHT if z.named else 1))
         while node:
             around.add(node)
             node = node.parent
@@ -143,10 +169,7 @@ class Page(HTMLParser):
                 self.pieces[node.first:node.last] = [""] * (node.last - node.first)
 
     def _in_article(self) -> bool:
-        node = self.node
-        while node and node.tag not in ("article", "main"):
-            node = node.parent
-        return node is not None
+        return bool(self.open["article"] or self.open["main"])
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID and tag not in ("html", "body"):
@@ -202,8 +225,10 @@ def main_text(html: str | None) -> str:
     least = min(n.density for n in way)
     kept: list[tuple[int, int]] = [(best.first, best.last)]
     for below, node in zip(way, way[1:]):
+        # Beside the densest container itself, headings and paragraphs go on with its text.
         kept.extend((x.first, x.last) for x in node.children
-                    if x is not below and not x.dropped and x.chars and not marked and x.density >= least)
+                    if x is not below and not x.dropped and x.chars and not marked
+                    and (x.density >= least or below is best and x.tag in PROSE and 2 * x.link_chars <= x.chars))
     return " ".join(" ".join("".join(page.pieces[a:b]) for a, b in sorted(kept)).split())
 
 

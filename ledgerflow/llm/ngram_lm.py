@@ -30,9 +30,9 @@ from ledgerflow.session import run_folder, stage_table
 
 START, END = 0, 1  # places of the marks among a block's words
 MARKS = np.array([2, 4], np.uint64)  # what they have instead of a hash
-BLOCK_BYTES = 1 << 22  # of texts
+BLOCK_BYTES = 1 << 21  # of texts
 BUCKET_TOKENS = 1 << 21  # for each bucket of counts
-FILE_BLOCK_BYTES = 1 << 24  # row groups of stored blocks, whose rows are large
+FILE_BLOCK_BYTES = 1 << 23  # row groups of stored blocks, whose rows are large
 HELD_OUT_FOLDS = 8  # one in so many training texts is held out to learn the weights
 EM_STEPS = 25
 BUCKETS = 64  # of context frequencies, by powers of two
@@ -104,7 +104,8 @@ def _ask(bits: int) -> Callable:
     """What each block asks for and adds: keys in order, cut by their first bits."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for k in range(len(batch)):  # one at a time, as rows are large
+                row = batch.slice(k, 1).to_pylist()[0]
                 pairs = _of_row(row)[1]
                 order = np.argsort(pairs.keys)
                 keys, n = pairs.keys[order], pairs.n[order].astype(np.int64) * (row["use"] != SCORED)

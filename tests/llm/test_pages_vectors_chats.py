@@ -1,5 +1,7 @@
 """Main text, near-duplicate vectors and chat perspectives, on made-up rows."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -34,8 +36,35 @@ def test_wrappers_keep_the_article(begin, end, tag):
     assert f"{story} {story}" in found and "comment" not in found and "news" not in found
 
 
+STORY = "This is a long text that says something about a thing. " * 3
+
+
+@pytest.mark.parametrize("part, kept", [
+    ('<p id="social-history">Alpha</p>', True), ('<p class="related">Alpha</p>', True), ('<h2 id="widget-theory">Alpha</h2>', True),
+    (f'<div class="related-work"><p>Alpha {STORY * 2}</p></div>', True), ('<p class="ad">Alpha</p>', False),
+    ('<div class="related"><a href=/>Alpha</a></div>', False), (f'<ol class="commentlist"><li>Alpha {STORY * 2}</li></ol>', False),
+    ('<div class="copyright">Alpha</div>', False), (f'<div class="social">{f"<a>Alpha {STORY}</a>" * 9}</div>', False)])
+def test_names_drop_containers_but_no_prose(part, kept):
+    for html in (f"<article><p>{STORY}</p>{part}<p>{STORY}</p></article>", f"<div><p>{STORY}</p>{part}<p>{STORY}</p></div>"):
+        assert ("Alpha" in main_text(html)) == kept and main_text(html).count("something") >= 6
+
+
+def test_text_beside_the_densest_container_stays():
+    found = main_text(f"<ul><li><a>Top</a></ul><div><h1>Title</h1><p>By Ann</p><div><p>{STORY}</p><p>{STORY}</p></div><p>The end.</p></div>")
+    assert found == " ".join(f"Title By Ann {STORY}{STORY}The end.".split())
+
+
+@pytest.mark.parametrize("html", ["<div>" * 100_000 + "x", "<div>a" * 100_000 + "</span></div>" * 100_000,
+                                  "<p><b>" + "<i>" * 100_000 + "<table><div>" * 50_000 + "x"])
+def test_deep_pages_take_seconds(html):
+    begin = time.process_time()
+    assert main_text(html)
+    assert time.process_time() - begin < 30
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 0), (2, None, None, 0)], "page_id long, url string, html string, text int")
+    assert extract_main_text(pages.limit(0)).count() == 0
     found = extract_main_text(pages).orderBy("page_id").collect()
     assert [tuple(r) for r in found] == [(1, "u", main_text(PAGE), 51), (2, None, "", 0)]
 
