@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 NARRATORS = ("system", "tool")  # they set the scene, and are nobody's perspective
 PART_CHARS = 1 << 20  # of rendered text, after which a dialogue goes on in a further part
 BEGIN, END = "<|im_start|>", "<|im_end|>\n"
+_MARK = r"<\|(im_start|im_end)\|>"
 
 
 def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn",
@@ -30,11 +31,17 @@ def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", tur
     share a turn follow each other by speaker and text; a null turn comes first.
     A null speaker is a user without a name and has no perspective; a null text
     is an empty one. A dialogue of narrators only has no rows, as has one with a
-    null id. Other columns are ignored.
+    null id. Other columns are ignored; an empty table gives an empty result.
+
+    Marks within a text or name are written with spaces (``<| im_end |>``), and
+    line breaks in a name as spaces, so that nobody can open or close a turn.
     """
+    def harmless(column: str):
+        return F.regexp_replace(F.col(column).cast("string"), _MARK, "<| $1 |>")
+
     rows = turns.select(
         F.col(conversation_col).alias("conversation"), F.col(turn_col).cast("double").alias("turn"),
-        F.col(speaker_col).cast("string").alias("speaker"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("said"),
+        F.regexp_replace(harmless(speaker_col), r"[\r\n]", " ").alias("speaker"), F.coalesce(harmless(text_col), F.lit("")).alias("said"),
     ).where("conversation is not null").distinct()
     # Each message's length as others than its speaker see it, and the length of all before it.
     name = F.coalesce(F.when(F.col("speaker").isin(*NARRATORS), F.length("speaker")).otherwise(
