@@ -100,7 +100,7 @@ def manifest_validation(manifest: DataFrame, workbook_files: DataFrame) -> DataF
     priority = (
         F.when(F.col("sheet_name").isNull() | F.col("_listed").isNull(), 1)
         .when(F.col("sheet_names").isNull(), 2)
-        .when(~F.array_contains(F.col("sheet_names"), F.col("sheet_name")), 3)
+        .when(~F.coalesce(F.array_contains(F.col("sheet_names"), F.col("sheet_name")), F.lit(False)), 3)
         .when(bad_layout, 4)
     )
     reasons = F.array(*[F.lit(r) for r in

@@ -1,7 +1,9 @@
 """Review aids: category suggestions for uncharted accounts, and a per-company
 account balance profile that scores new deliveries.
 
-Both are plain DataFrame joins and aggregates. The category suggester looks
+All are plain DataFrame joins and aggregates. Where entities name their accounts
+tellingly, a category follows from the name alone (:func:`categories_by_name`).
+For numbered charts whose names tell little, the category suggester looks
 for the nearest charted account numbers (charts number accounts in ranges per
 category) and for words that charted names of one category share. The balance
 profile learns mean and spread of period balances per (company, account) from
@@ -18,6 +20,7 @@ from ledgerflow.functions.dates import parse_period
 from ledgerflow.operators.chart import income_expense, mapping_dedup
 from ledgerflow.operators.history import DUPLICATE_LOADS_SQL, ledger_dedup_reruns
 from ledgerflow.operators.parse import PARSE_CTES
+from ledgerflow.session import broadcast_if_at_most
 
 
 def nearest_accounts(wanted: DataFrame, charted: DataFrame, neighbours: int) -> DataFrame:
@@ -120,6 +123,52 @@ def category_suggestions_for_batch(unmapped: DataFrame, chart: DataFrame) -> Dat
         suggest_categories(unmapped, chart, name_col="sample_name"), "Account_number")
 
 
+# How many accounts a category's share in all of them weighs as much as, where
+# few names hold a feature.
+PRIOR_ACCOUNTS = 1.0
+MODEL_BROADCAST_ROWS = 1_000_000
+
+
+def name_features(name: F.Column | str) -> F.Column:
+    """The words of a name and all runs of three characters in it, so that a
+    typing error changes only some of them. Case, digits and marks don't count."""
+    clean = F.trim(F.regexp_replace(F.lower(name), r"[^\p{L}]+", " "))
+    padded = F.concat(F.lit(" "), clean, F.lit(" "))
+    runs = F.transform(F.sequence(F.lit(1), F.length(padded) - 2), lambda k: F.substr(padded, k, F.lit(3)))
+    return F.when(clean != "", F.array_distinct(F.concat(runs, F.split(clean, " "))))
+
+
+def learn_name_categories(accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the names of accounts with a category tell: for each feature and
+    category how much likelier it makes the category (``gain``), and each
+    category's log share in all accounts (``prior``)."""
+    known = accounts.where(F.col("GL_Category").isNotNull())
+    shares = known.groupBy("GL_Category").agg((F.count(F.lit(1)) / F.lit(max(known.count(), 1))).alias("share"))
+    seen = known.select("GL_Category", F.explode(name_features("GL_Name")).alias("feature")).groupBy("feature", "GL_Category").agg(
+        F.count(F.lit(1)).alias("n"))
+    gains = seen.join(shares, "GL_Category").select(
+        "feature", "GL_Category", F.log1p(F.col("n") / (PRIOR_ACCOUNTS * F.col("share"))).alias("gain"))
+    return gains, shares.select("GL_Category", F.log("share").alias("prior"))
+
+
+def categories_by_name(accounts: DataFrame, gains: DataFrame, priors: DataFrame) -> DataFrame:
+    """``accounts`` with the ``suggested_category`` that fits each name best, by
+    naive Bayes. A name that tells nothing gets the most common category.
+
+    Entities use the same names again and again, so each distinct name is judged
+    once. Only categories that share a feature with it, and the most common one,
+    can win."""
+    gains = broadcast_if_at_most(gains.join(priors, "GL_Category"), MODEL_BROADCAST_ROWS)
+    names = accounts.select("GL_Name").distinct()
+    scores = names.select("GL_Name", F.explode(name_features("GL_Name")).alias("feature")).join(gains, "feature").groupBy(
+        "GL_Name", "GL_Category").agg((F.sum("gain") + F.first("prior")).alias("score"))
+    best = F.max(F.struct(F.round("score", 9).alias("score"), "GL_Category")).alias("best")  # sums may differ in their last digits
+    common = priors.agg(F.max(F.struct("prior", "GL_Category"))["GL_Category"]).first()[0]
+    fits = scores.groupBy("GL_Name").agg(best).select(F.col("GL_Name").alias("_name"), F.col("best.GL_Category").alias("_fits"))
+    return accounts.join(fits, F.col("GL_Name") == F.col("_name"), "left").select(
+        *accounts.columns, F.coalesce("_fits", F.lit(common)).alias("suggested_category"))
+
+
 def balance_profile(ledger: DataFrame) -> DataFrame:
     """Per (company, account): number of periods, mean and sample standard
     deviation of the period balances of the accumulated ledger, after

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import (batch, causes, chart, conform, history, layout, parse, profile, reconcile, reports, restatements,
-                                  review, star)
+from ledgerflow.operators import (batch, causes, chart, conform, history, layout, parse, profile, reconcile, registry, reports,
+                                  restatements, review, star, trend)
 from ledgerflow.plans import ingest
 from ledgerflow.session import run_folder, stage_table
 from ledgerflow.sources import ledger_table, sinks
@@ -79,6 +79,17 @@ def skipped_body_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.skipped_body_rows(t.manifest(), t.cells())
 
 
+def sheet_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The layout of every sheet as its cells show it, compared with the
+    registry; sheets that are new are added to a registry table."""
+    t = _tables(spark, tables_dir)
+    found = stage_table(registry.sheet_registry(t.cells(), t.manifest()), "sheet_registry")
+    path = f"{run_folder(spark, 'registry')}/tb_manifest"
+    sinks.overwrite_table(t.manifest(), path)
+    sinks.append_table(registry.new_registrations(found), path)
+    return found
+
+
 def manifest_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered sheets that cannot load, written to a quarantine table."""
     t = _tables(spark, tables_dir)
@@ -185,6 +196,13 @@ def profile_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.profile_by_file(_long_materialised(spark, tables_dir))
 
 
+def profile_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After each delivered workbook, the profile of all delivered so far."""
+    root = f"{run_folder(spark, 'trend')}/profile"
+    trend.extend_profile_trend(_long(spark, tables_dir), _tables(spark, tables_dir).workbook_files(), root)
+    return trend.read_profile_trend(spark, root)
+
+
 def account_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account: consolidated total and the other companies' total."""
     return reconcile.account_totals(_long(spark, tables_dir))
@@ -449,6 +467,14 @@ def star_schema_from_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Review aids ------------------------------------------------------------------
 
 def gl_category_suggest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A category for every account of the entities' own charts that has none,
+    learned from the names of those that have one."""
+    accounts = _tables(spark, tables_dir).entity_accounts()
+    return review.categories_by_name(accounts.where(accounts["GL_Category"].isNull()).drop("GL_Category"),
+                                     *review.learn_name_categories(accounts))
+
+
+def batch_category_suggest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category suggestions for the batch's income and expense accounts that
     are missing from the chart, from charted account numbers and names."""
     t = _tables(spark, tables_dir)

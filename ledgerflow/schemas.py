@@ -74,6 +74,12 @@ WORKBOOK_CONTENT_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+ENTITY_ACCOUNTS_SCHEMA = T.StructType([
+    T.StructField("row_id", T.LongType()),
+    T.StructField("entity_id", T.LongType()),
+    *CHART_SCHEMA.fields,
+])
+
 GROUP_BALANCES_SCHEMA = T.StructType([
     T.StructField("group_id", T.LongType()),
     T.StructField("Company_name", T.StringType()),

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from ledgerflow.schemas import (
     CELLS_SCHEMA,
     CHART_SCHEMA,
+    ENTITY_ACCOUNTS_SCHEMA,
     GROUP_BALANCES_SCHEMA,
     LEDGER_SCHEMA,
     MANIFEST_SCHEMA,
@@ -64,6 +65,10 @@ class TableFolder:
         """Registry of the sheets of those files (``xlsx_manifest``)."""
         return read_parquet(self.spark, self.path("xlsx_manifest"), MANIFEST_SCHEMA)
 
+    def entity_accounts(self) -> DataFrame:
+        """Local account charts of many entities (``entity_accounts``)."""
+        return read_parquet(self.spark, self.path("entity_accounts"), ENTITY_ACCOUNTS_SCHEMA)
+
     def group_balances(self) -> DataFrame:
         """Monthly balances of company groups (``group_balances``)."""
         return read_parquet(self.spark, self.path("group_balances"), GROUP_BALANCES_SCHEMA)

@@ -1,7 +1,7 @@
 """Pairs of (job over a table folder, reference SQL) checked against DuckDB."""
 
-from ledgerflow.operators import (batch, causes, chart, conform, history, layout, parse, profile, reconcile, reports, restatements,
-                                  review, star)
+from ledgerflow.operators import (batch, causes, chart, conform, history, layout, parse, profile, reconcile, registry, reports,
+                                  restatements, review, star)
 from ledgerflow.plans import folder_jobs as jobs
 from ledgerflow.plans import ingest
 
@@ -41,6 +41,7 @@ SQL_CASES = {
     "mismatch_causes": (jobs.mismatch_causes, causes.MISMATCH_CAUSES_SQL),
     "conformed_ledger": (jobs.conformed_ledger, conform.CONFORMED_LEDGER_SQL),
     "income_statement_yoy": (jobs.income_statement_yoy, conform.INCOME_STATEMENT_YOY_SQL),
+    "sheet_registry": (jobs.sheet_registry, registry.SHEET_REGISTRY_SQL),
     "late_deliveries": (jobs.late_deliveries, batch.LATE_DELIVERIES_SQL),
     "company_name_variants": (jobs.company_name_variants, history.COMPANY_NAME_VARIANTS_SQL),
     "recategorised_accounts": (jobs.recategorised_accounts, history.RECATEGORISED_ACCOUNTS_SQL),

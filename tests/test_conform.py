@@ -6,10 +6,12 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import period_day
 from ledgerflow.operators.causes import mismatch_causes
 from ledgerflow.operators.conform import conformed_ledger, income_statement_yoy
+from ledgerflow.operators.profile import missing_percent
 from ledgerflow.operators.restatements import restatement_history
 from ledgerflow.schemas import CHART_SCHEMA, GROUP_BALANCES_SCHEMA, LEDGER_SCHEMA
 
@@ -80,3 +82,9 @@ def test_planted_causes_are_found(spark, amounts, total, status, causes):
     rows += [(1, c, 40000, dt.date(2024, 1, 30), "Actual", Decimal(1)) for c, _ in booked]  # booked in two lines
     found = mismatch_causes(spark.createDataFrame(rows, GROUP_BALANCES_SCHEMA)).collect()
     assert [(r.status, r.causes) for r in found] == ([(status, causes)] if status else [])
+
+
+@pytest.mark.parametrize("missing, rows, percent", [(1, 32, 3.12), (3, 32, 9.38), (23, 160, 14.37), (0, 7, 0.0), (0, 0, None)])
+def test_exact_ties_of_missing_shares(spark, missing, rows, percent):
+    cells = spark.range(rows).select(F.when(F.col("id") >= missing, F.col("id")).alias("Cost"))
+    assert missing_percent(cells, ["Cost"]).first()["missing_percent"] == percent

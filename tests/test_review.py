@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.chart import mapping_dedup
-from ledgerflow.operators.review import balance_anomalies, balance_profile, nearest_accounts, suggest_categories
+from ledgerflow.operators.review import (balance_anomalies, balance_profile, categories_by_name, learn_name_categories, nearest_accounts,
+                                         suggest_categories)
 from ledgerflow.sources.tables import TableFolder
 
 CHART = "Account_no long, GL_Name string, GL_Category string"
@@ -34,6 +35,27 @@ def test_held_out_accuracy(spark, request, folder):
     assert accuracy > 0.35 and accuracy > 5 * baseline, (accuracy, baseline)
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_names_of_entity_accounts_tell_the_category(spark, request, folder):
+    accounts = TableFolder(spark, request.getfixturevalue(folder)).entity_accounts()
+    known = accounts.where(F.col("GL_Category").isNotNull())
+    held_out = F.pmod(F.xxhash64("row_id"), F.lit(5)) == 0
+    test = known.where(held_out).withColumnRenamed("GL_Category", "truth")
+    found = categories_by_name(test, *learn_name_categories(known.where(~held_out)))
+    n, hits = found.agg(F.count(F.lit(1)), F.count_if(F.col("suggested_category") == F.col("truth"))).first()
+    assert n == test.count() and hits > 0.8 * n, hits / n
+
+
+def test_names_with_typing_errors_and_without_any_word(spark):
+    # Made-up accounts.
+    accounts = [("Office rent", "Premises"), ("RENT 12", "Premises"), ("Payroll tax", "Staff"), ("Payroll", "Staff"), ("Bonus", "Staff")]
+    known = spark.createDataFrame(accounts, "GL_Name string, GL_Category string")
+    asked = spark.createDataFrame([("offce rnt",), ("Payrol ",), ("4711",), ("",), (None,), (None,), ("xyz",)], "GL_Name string")
+    found = categories_by_name(asked, *learn_name_categories(known)).collect()
+    assert len(found) == 7 and {r.GL_Name: r.suggested_category for r in found} == {
+        "offce rnt": "Premises", "Payrol ": "Staff", "4711": "Staff", "": "Staff", None: "Staff", "xyz": "Staff"}
+
+
 def test_every_account_gets_the_nearest_category(spark):
     chart = spark.createDataFrame([(40000, "Sales", "Revenue"), (52000, "Rent", "Premises")], CHART)
     far = spark.createDataFrame([(99999,), (40500,), (1,), (None,)], "Account_number long")
