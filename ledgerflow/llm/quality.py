@@ -116,8 +116,8 @@ def measure_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counts = F.concat(F.coalesce("common_counts", F.array()), F.array(F.col("n_words").cast("int") - F.aggregate(
         F.coalesce("common_counts", F.array().cast("array<int>")), F.lit(0), lambda a, b: a + b)))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    # Rows are small now: as many files as the source has, not one for each task that read it.
-    measured = stage_table(measured.repartition(max(len(docs.inputFiles()), 1)).select(
+    # Rows are small now: as many files as their size asks for, not one for each task that read texts.
+    measured = stage_table(measured.hint("rebalance").select(
         "id", "lang", "n_words", chars.cast("long").alias("word_chars"), F.col("n_symbols").cast("long").alias("n_symbols"),
         "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         F.when(chars > 0, F.transform(classes, lambda n: n / chars)).alias("classes"),

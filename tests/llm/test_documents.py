@@ -90,6 +90,20 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {k: 20 for k in range(20, 41)} | {k: 5 for k in [5, *range(50, 60)]}
 
 
+def test_components_of_random_links_with_hubs(spark):
+    rng = random.Random(6)
+    links = [(500, k) for k in range(100, 180)] + [(k, 90) for k in range(170, 260)]
+    links += [(rng.randrange(1000, 1200), rng.randrange(1000, 1200)) for _ in range(110)]
+    group = {k: k for link in links for k in link}
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = {k: low if g == high else g for k, g in group.items()}
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    alone = {a for a, b in links if a == b} - {k for a, b in links if a != b for k in (a, b)}
+    assert len(found) == len(group) - len(alone)
+    assert all(group[r.node] == r.component for r in found)
+
+
 def test_quality_counts(docs, made_up):
     found = {r.doc_id: r for r in quality.measure_quality(docs).collect()}
     for doc_id, text, *_ in made_up:
