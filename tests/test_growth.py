@@ -5,9 +5,15 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.star import number_rows
 from ledgerflow.sources.files import files_in_folders, move_into_place
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+
 def test_files_are_listed_and_moved_with_few_calls(spark, scratch, monkeypatch):
     n = 60
     spark.range(n).select(F.col("id").alias("k"), F.col("id").cast("string").alias("value")).coalesce(1).write.partitionBy("k").text(f"{scratch}/in")
@@ -37,3 +43,9 @@ def test_a_taken_path_is_replaced_and_a_folder_is_not(spark, scratch):
     except Exception:
         pass
     assert os.listdir(f"{scratch}/out/folder") == []
+
+
+def test_stored_rows_are_numbered_without_another_shuffle(spark):
+    numbered = number_rows(spark.range(100).select((F.col("id") % 7).alias("k")), ["k"], "n")
+    assert "REPARTITION_BY_COL" not in plan(numbered)
+    assert [r.k for r in numbered.orderBy("n").collect()] == sorted(i % 7 for i in range(100))
