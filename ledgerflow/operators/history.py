@@ -16,6 +16,10 @@ from ledgerflow.functions.dates import parse_period
 from ledgerflow.operators.chart import ENRICHED_CTE, normal_form
 from ledgerflow.operators.parse import PARSE_CTES
 from ledgerflow.schemas import LEDGER_COLUMNS
+from ledgerflow.session import staged_small
+
+# Most names of workbooks that are broadcast to the ledger.
+FILES_BROADCAST_ROWS = 1_000_000
 
 
 def company_name_variants(ledger: DataFrame) -> DataFrame:
@@ -55,8 +59,21 @@ def mapping_coverage_by_file(ledger: DataFrame) -> DataFrame:
 
 def duplicate_loads(ledger: DataFrame) -> DataFrame:
     """Workbooks appended k >= 2 times in full: every distinct row of the file
-    occurs exactly k times."""
-    per_row = ledger.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("k"))
+    occurs exactly k times.
+
+    Rows are only compared in workbooks whose row with the smallest hash occurs
+    more than once. All others hold a row that occurs once, so they were not
+    repeated in full, and none of their rows is shuffled."""
+    same_file = F.col("file_name").eqNullSafe(F.col("_file"))
+    hashed = ledger.select("file_name", F.xxhash64(*LEDGER_COLUMNS).alias("_hash"))
+    least = staged_small(hashed.groupBy(F.col("file_name").alias("_file")).agg(F.min("_hash").alias("_least")),
+                         "least_hashes", FILES_BROADCAST_ROWS)
+    repeated = staged_small(
+        hashed.join(least, same_file & (F.col("_hash") == F.col("_least")))
+        .groupBy("_file").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("_file"),
+        "repeated_files", FILES_BROADCAST_ROWS)
+    candidates = ledger.join(repeated, same_file, "left_semi")
+    per_row = candidates.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("k"))
     return (
         per_row.groupBy("file_name")
         .agg(F.min("k").alias("_kmin"), F.max("k").alias("copies"),
@@ -69,7 +86,7 @@ def duplicate_loads(ledger: DataFrame) -> DataFrame:
 def ledger_dedup_reruns(ledger: DataFrame) -> DataFrame:
     """The ledger with one copy of each workbook that was appended several
     times in full; every other row, repeats included, stays as it is."""
-    rerun = duplicate_loads(ledger).select("file_name")
+    rerun = staged_small(duplicate_loads(ledger).select("file_name"), "reruns", FILES_BROADCAST_ROWS)
     untouched = ledger.join(rerun, "file_name", "left_anti")
     once = ledger.join(rerun, "file_name", "left_semi").dropDuplicates()
     return untouched.select(*LEDGER_COLUMNS).unionByName(once.select(*LEDGER_COLUMNS))

@@ -2,10 +2,13 @@
 are made up for the tests."""
 
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.history import duplicate_loads
 from ledgerflow.operators.star import number_rows
+from ledgerflow.schemas import LEDGER_SCHEMA
 from ledgerflow.sources.files import files_in_folders, move_into_place
 
 
@@ -13,6 +16,9 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def ledger(spark, *rows):
+    return spark.createDataFrame([(account, "A", None, Decimal(1), None, name) for name, account in rows], LEDGER_SCHEMA)
+
 
 def test_files_are_listed_and_moved_with_few_calls(spark, scratch, monkeypatch):
     n = 60
@@ -49,3 +55,11 @@ def test_stored_rows_are_numbered_without_another_shuffle(spark):
     numbered = number_rows(spark.range(100).select((F.col("id") % 7).alias("k")), ["k"], "n")
     assert "REPARTITION_BY_COL" not in plan(numbered)
     assert [r.k for r in numbered.orderBy("n").collect()] == sorted(i % 7 for i in range(100))
+
+
+
+def test_only_workbooks_that_may_be_reruns_are_compared_in_full(spark):
+    rows = [("twice", 1), ("twice", 2)] * 2 + [("once", 1), ("partly", 1), ("partly", 1), ("partly", 2)] + [(None, 5)] * 3
+    found = duplicate_loads(ledger(spark, *rows))
+    assert "LeftSemi" in plan(found)
+    assert {tuple(r) for r in found.collect()} == {("twice", 2, 2), (None, 3, 1)}
