@@ -10,6 +10,7 @@ from ledgerflow.operators.history import duplicate_loads
 from ledgerflow.operators.star import number_rows
 from ledgerflow.schemas import LEDGER_SCHEMA
 from ledgerflow.sources.files import files_in_folders, move_into_place
+from ledgerflow.sources.ledger_table import append_ledger, read_ledger_table, replace_ledger_files
 
 
 def plan(df):
@@ -57,6 +58,18 @@ def test_stored_rows_are_numbered_without_another_shuffle(spark):
     assert [r.k for r in numbered.orderBy("n").collect()] == sorted(i % 7 for i in range(100))
 
 
+def test_the_ledger_is_read_without_a_shuffle(spark, scratch):
+    append_ledger(ledger(spark, ("a", 1), ("b", 2), (None, 3)), scratch)
+    replace_ledger_files(ledger(spark, ("a", 4)), scratch)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were many loads
+    try:
+        stored = read_ledger_table(spark, scratch)
+        assert "SortMergeJoin" not in plan(stored)
+        assert sorted(r.Account_number for r in stored.collect()) == [2, 3, 4]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
 
 def test_only_workbooks_that_may_be_reruns_are_compared_in_full(spark):
     rows = [("twice", 1), ("twice", 2)] * 2 + [("once", 1), ("partly", 1), ("partly", 1), ("partly", 2)] + [(None, 5)] * 3
