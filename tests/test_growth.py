@@ -2,11 +2,13 @@
 are made up for the tests."""
 
 import os
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.history import duplicate_loads
+from ledgerflow.operators.parse import sheet_column_profile
 from ledgerflow.operators.star import number_rows
 from ledgerflow.schemas import LEDGER_SCHEMA
 from ledgerflow.sources.files import files_in_folders, move_into_place
@@ -76,3 +78,15 @@ def test_only_workbooks_that_may_be_reruns_are_compared_in_full(spark):
     found = duplicate_loads(ledger(spark, *rows))
     assert "LeftSemi" in plan(found)
     assert {tuple(r) for r in found.collect()} == {("twice", 2, 2), (None, 3, 1)}
+
+
+def test_body_cells_are_united_before_labels_are_sorted(spark):
+    headers = [(1, 3, "text", "A"), (2, 3, "text", "03/31/2024"), (3, 3, "text", "Actual")]
+    body = [(row, col, "number", str(row)) for row in range(5, 50) for col in (3, 4)] + [(50, 4, "text", "unknown")]
+    cells = spark.createDataFrame([(7, 8, 1, 2, 3, 4, *cell) for cell in headers + body], (
+        "sheet_key long, sheet_key2 long, company_names_row int, date_row int, metric_row int, data_start_row int, "
+        "row_idx int, col_idx int, kind string, value string"))
+    profile = sheet_column_profile(cells)
+    assert sorted(map(tuple, profile.select("col_idx", "Company_name", "Date", "Metric", "_has_invalid", "_last_col", "_rejected").collect())) == [
+        (3, "A", "03/31/2024", "Actual", False, 3, False), (4, None, None, None, True, 3, False)]
+    assert re.search(r"HashAggregate\(keys=\[[^\]]*_label#", plan(profile).replace("SortAggregate", ""))
