@@ -24,6 +24,12 @@ def test_parse_period_is_strict(spark):
     assert got["03/31/2024"] == dt.date(2024, 3, 31) and got["02/29/2024"] == dt.date(2024, 2, 29)
     assert all(got[x] is None for x in labels if x not in ("03/31/2024", "02/29/2024"))
 
+def test_periods_are_read_as_by_their_format(spark):
+    labels = [f"{m:02}/{d:02}/{y}" for m in range(14) for d in range(33) for y in ("0000", "0001", "1582", "1900", "2023", "2024", "9999")]
+    df = spark.createDataFrame([(x,) for x in labels], "d string").select("d", parse_period("d").alias("p"))
+    assert df.where(~F.col("p").eqNullSafe(F.try_to_date("d", "MM/dd/yyyy"))).count() == 0
+    assert "gettimestamp" not in df._jdf.queryExecution().optimizedPlan().toString().lower()  # slow for each row
+
 
 def test_calendar_parts(spark):
     row = spark.createDataFrame([(dt.date(2024, 8, 15),)], "d date").select(*calendar_parts("d")).first()
