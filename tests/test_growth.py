@@ -8,9 +8,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.history import duplicate_loads
-from ledgerflow.operators.parse import sheet_column_profile
+from ledgerflow.operators.parse import parse_registered_cells, sheet_column_profile
 from ledgerflow.operators.star import number_rows
 from ledgerflow.schemas import LEDGER_SCHEMA
+from ledgerflow.session import stage_table
 from ledgerflow.sources.files import files_in_folders, move_into_place
 from ledgerflow.sources.ledger_table import append_ledger, read_ledger_table, replace_ledger_files
 
@@ -90,3 +91,23 @@ def test_body_cells_are_united_before_labels_are_sorted(spark):
     assert sorted(map(tuple, profile.select("col_idx", "Company_name", "Date", "Metric", "_has_invalid", "_last_col", "_rejected").collect())) == [
         (3, "A", "03/31/2024", "Actual", False, 3, False), (4, None, None, None, True, 3, False)]
     assert re.search(r"HashAggregate\(keys=\[[^\]]*_label#", plan(profile).replace("SortAggregate", ""))
+
+
+def test_amounts_are_parsed_with_one_shuffle(spark):
+    headers = [(1, 3, "text", "A"), (1, 4, "text", "B"), (2, 4, "text", "03/31/2024")]
+    body = [(row, *cell) for row in (5, 255, 256, 70_000) for cell in ((1, "number", "40000"), (3, "number", str(row)))]
+    cells = spark.createDataFrame([(7, 8, 1, 2, 3, 4, *cell) for cell in [*headers, *body, (300, 4, "number", "9"), (300, 5, "number", "1")]], (
+        "sheet_key long, sheet_key2 long, company_names_row int, date_row int, metric_row int, data_start_row int, "
+        "row_idx int, col_idx int, kind string, value string"))
+    sheets = spark.createDataFrame([(7, 8, "p", "s", "f")], "sheet_key long, sheet_key2 long, path string, sheet_name string, file_name string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were many sheets
+    try:
+        parsed = parse_registered_cells(cells, sheets, profile=stage_table(sheet_column_profile(cells), "profile"))
+        assert not re.search(r"Exchange hashpartitioning\([^)]*col_idx", plan(parsed))
+        assert plan(parsed).count("REPARTITION_BY_COL") == 1
+        assert sorted((r.row_idx, r.Account_number, r.Company_name, r.Date, int(r.Cost)) for r in parsed.collect()) == [
+            (5, 40000, "A", None, 5), (255, 40000, "A", None, 255), (256, 40000, "A", None, 256), (300, None, "B", "03/31/2024", 9),
+            (70_000, 40000, "A", None, 70_000)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
