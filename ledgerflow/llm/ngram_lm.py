@@ -31,7 +31,7 @@ from ledgerflow.session import run_folder, stage_table
 START, END = 0, 1  # places of the marks among a block's words
 MARKS = np.array([2, 4], np.uint64)  # what they have instead of a hash
 BLOCK_BYTES = 1 << 21  # of texts
-BUCKET_TOKENS = 1 << 21  # for each bucket of counts
+BUCKET_TOKENS = 1 << 20  # for each bucket of counts, which one task holds whole
 FILE_BLOCK_BYTES = 1 << 23  # row groups of stored blocks, whose rows are large
 HELD_OUT_FOLDS = 8  # one in so many training texts is held out to learn the weights
 EM_STEPS = 25
@@ -108,7 +108,7 @@ def _ask(bits: int) -> Callable:
                 row = batch.slice(k, 1).to_pylist()[0]
                 pairs = _of_row(row)[1]
                 order = np.argsort(pairs.keys)
-                keys, n = pairs.keys[order], pairs.n[order].astype(np.int64) * (row["use"] != SCORED)
+                keys, n = pairs.keys[order], pairs.n[order].astype(np.uint32) * np.uint32(row["use"] != SCORED)
                 bucket = (keys >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
                 first = np.flatnonzero(np.diff(bucket, prepend=-1))
                 for a, b in zip(first, [*first[1:], len(keys)]):
@@ -121,22 +121,25 @@ def _ask(bits: int) -> Callable:
 def _answer(asked: pa.Table) -> pa.Table:
     """For each key that a block has asked for its sum over all blocks
     (``counts``), for held-out texts also that without all of these
-    (``deleted``). The first row has the number of distinct training words."""
-    rows = asked.select(["use", "keys", "n"]).to_pylist()
-    keys = [_from_bytes(r["keys"], np.uint64) for r in rows]
-    known, which = np.unique(np.concatenate(keys), return_inverse=True)
-    places = np.split(which, np.cumsum([len(k) for k in keys])[:-1])
+    (``deleted``). The first row has the number of distinct training words.
+
+    Keys and counts are read where Arrow holds them, one block at a time, since
+    copies of them all would take most of the memory."""
+    uses = asked["use"].to_pylist()
+    known, which = np.unique(np.concatenate([_from_bytes(x.as_buffer(), np.uint64) for x in asked["keys"]]), return_inverse=True)
+    places = np.split(which.astype(np.uint32), np.cumsum([x.as_buffer().size // 8 for x in asked["keys"]])[:-1])
+    del which
     total, deleted = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
-    for row, at in zip(rows, places):  # a block has each key once
-        n = _from_bytes(row["n"], np.int64)
+    for use, x, at in zip(uses, asked["n"], places):  # a block has each key once
+        n = _from_bytes(x.as_buffer(), np.uint32)
         total[at] += n
-        if row["use"] == TRAINING:
+        if use == TRAINING:
             deleted[at] += n
     is_word = (known & np.uint64(1) == 1) & (known != MARKS[START] + np.uint64(1))
     return pa.table({
         "block": asked["block"], "use": asked["use"], "bucket": asked["bucket"], "counts": pa.array([_to_bytes(total[at]) for at in places]),
-        "deleted": pa.array([_to_bytes(deleted[at]) if r["use"] == HELD_OUT else None for r, at in zip(rows, places)], pa.binary()),
-        "words": pa.array([int((total[is_word] > 0).sum()), *[0] * (len(rows) - 1)])})
+        "deleted": pa.array([_to_bytes(deleted[at]) if use == HELD_OUT else None for use, at in zip(uses, places)], pa.binary()),
+        "words": pa.array([int((total[is_word] > 0).sum()), *[0] * (len(uses) - 1)])})
 
 
 class Chances(NamedTuple):

@@ -4,9 +4,11 @@ import collections
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerflow.llm import language_id, mixing, near_dedup, ngram_lm, pieces, quality, token_records
@@ -316,3 +318,16 @@ def test_empty_tables(nothing):
     assert mixing.mix_plan(nothing).count() == 0
     assert language_id.language_predictions(nothing).count() == 0
     assert ngram_lm.score_texts(nothing, nothing["n"] > 0).count() == 0
+
+
+def test_counts_are_summed_in_little_memory():
+    keys = [np.unique(np.random.default_rng(i).integers(0, 1 << 20, 50_000).astype(np.uint64)) for i in range(16)]
+    asked = pa.table({"bucket": [0] * 16, "block": range(16), "use": [ngram_lm.TRAINING] * 16, "keys": [ngram_lm._to_bytes(k) for k in keys],
+                      "n": [ngram_lm._to_bytes(np.full(len(k), 3, np.uint32)) for k in keys]})
+    tracemalloc.start()
+    answer = ngram_lm._answer(asked)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 65 * sum(map(len, keys))
+    seen = collections.Counter(k for x in keys for k in x.tolist())
+    assert ngram_lm._from_bytes(answer["counts"][5].as_py(), np.int64).tolist() == [3 * seen[k] for k in keys[5].tolist()]
