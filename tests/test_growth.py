@@ -109,5 +109,8 @@ def test_amounts_are_parsed_with_one_shuffle(spark):
         assert sorted((r.row_idx, r.Account_number, r.Company_name, r.Date, int(r.Cost)) for r in parsed.collect()) == [
             (5, 40000, "A", None, 5), (255, 40000, "A", None, 255), (256, 40000, "A", None, 256), (300, None, "B", "03/31/2024", 9),
             (70_000, 40000, "A", None, 70_000)]
+        many = parse_registered_cells(cells, sheets, n_cells=50_000_000)  # as if there were so many
+        assert re.search(r", 50\), REPARTITION_BY_NUM", plan(many))
+        assert sorted(many.collect()) == sorted(parsed.collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
