@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,13 +74,23 @@ def _pairs(words: np.ndarray, word: np.ndarray, sizes: np.ndarray) -> Pairs:
     return Pairs(word, before, pair, keys, np.concatenate([counts, n]))
 
 
+def _give_back() -> None:
+    """Return memory that Arrow keeps for later. Python workers live on between
+    tasks, and what each of them keeps adds up on an executor."""
+    pa.default_memory_pool().release_unused()
+
+
 def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of texts that are used alike, one row each."""
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
+        uses, sizes = np.asarray(batch.column("use")), np.asarray(pc.binary_length(batch.column("text")))
         for use in (SCORED, TRAINING, HELD_OUT):
-            its = batch.filter(pa.array(np.asarray(batch.column("use")) == use))
-            for part in tx.blocks(its.column("text"), BLOCK_BYTES):
+            rows = np.flatnonzero(uses == use)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes[rows], dtype=np.int64) // BLOCK_BYTES)) + 1
+            for some in np.split(rows, cuts) if len(rows) else []:  # only the texts of one block are copied
+                its = batch.take(pa.array(some))
+                part, = tx.blocks(its.column("text"), 1 << 62)
                 data, found = tx.lower_ascii(part.data), tx.words(part)
                 known, word, n = np.unique(tx.hashes_in_parts(data, found.starts, found.ends), return_inverse=True, return_counts=True)
                 order = np.argsort(-n)  # frequent words have small numbers
@@ -87,12 +98,12 @@ def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 place[order] = np.arange(len(order)) + 2
                 words = np.concatenate([MARKS, known[order]])
                 tokens = np.insert(place[word], found.bounds[1:], END)
-                ids = its.column("id").slice(part.first, part.rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x]) for x in (block, use, len(tokens))] + [pa.array([ids.to_pylist()], pa.list_(pa.int64()))]
+                    [pa.array([x]) for x in (block, use, len(tokens))] + [pa.array([its.column("id").to_pylist()], pa.list_(pa.int64()))]
                     + [pa.array([_to_bytes(x)]) for x in (np.diff(found.bounds) + 1, tokens, words)],
                     ["block", "use", "n_tokens", "ids", "sizes", "tokens", "words"])
                 block += 1
+        _give_back()
 
 
 def _of_row(row: dict) -> tuple[np.ndarray, Pairs]:
@@ -114,6 +125,7 @@ def _ask(bits: int) -> Callable:
                 for a, b in zip(first, [*first[1:], len(keys)]):
                     yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (
                         int(bucket[a]), row["block"], row["use"], _to_bytes(keys[a:b]), _to_bytes(n[a:b]))], ["bucket", "block", "use", "keys", "n"])
+            _give_back()
 
     return ask
 
@@ -135,6 +147,7 @@ def _answer(asked: pa.Table) -> pa.Table:
         total[at] += n
         if use == TRAINING:
             deleted[at] += n
+    _give_back()
     is_word = (known & np.uint64(1) == 1) & (known != MARKS[START] + np.uint64(1))
     return pa.table({
         "block": asked["block"], "use": asked["use"], "bucket": asked["bucket"], "counts": pa.array([_to_bytes(total[at]) for at in places]),
@@ -158,6 +171,7 @@ def _chances(block: pa.Table, answers: pa.Table, counts: str, below: int) -> Cha
     n[np.argsort(pairs.keys)] = np.concatenate([_from_bytes(x, np.int64) for x in answers.sort_by("bucket")[counts].to_pylist()])
     its, context, both = n[pairs.word], n[pairs.before], n[len(pairs.keys) - pairs.pair.max() - 1 + pairs.pair]
     base = (its + 1) / below
+    _give_back()
     return Chances(sizes, its, base, context, both / np.maximum(context, 1) / base)
 
 

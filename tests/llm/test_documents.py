@@ -331,3 +331,17 @@ def test_counts_are_summed_in_little_memory():
     assert peak < 65 * sum(map(len, keys))
     seen = collections.Counter(k for x in keys for k in x.tolist())
     assert ngram_lm._from_bytes(answer["counts"][5].as_py(), np.int64).tolist() == [3 * seen[k] for k in keys[5].tolist()]
+
+
+def test_texts_are_dealt_into_blocks_without_copying_them_all(monkeypatch):
+    monkeypatch.setattr(ngram_lm.TaskContext, "get", lambda: ngram_lm.TaskContext())
+    monkeypatch.setattr(ngram_lm.TaskContext, "partitionId", lambda self: 3)
+    texts = ["word " * 20_000 + str(i) for i in range(200)]
+    batch = pa.RecordBatch.from_pydict({"id": range(200), "text": texts, "use": [i % 3 for i in range(200)]})
+    before, most, ids = pa.total_allocated_bytes(), 0, []
+    for row in ngram_lm._deal(iter([batch])):
+        most = max(most, pa.total_allocated_bytes() - before)
+        ids += row.column("ids")[0].as_py()
+        assert len({i % 3 for i in ids[-len(row.column("ids")[0]):]} | {row.column("use")[0].as_py()}) == 1
+    assert sorted(ids) == list(range(200))
+    assert most < 3 * ngram_lm.BLOCK_BYTES
