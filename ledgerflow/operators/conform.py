@@ -15,9 +15,11 @@ from ledgerflow.functions.dates import period_day
 from ledgerflow.operators.chart import CHART_BROADCAST_ROWS, MAPPING_DEDUP_SQL, account_categories, normal_form
 from ledgerflow.operators.history import LEDGER_DEDUP_RERUNS_SQL, ledger_dedup_reruns
 from ledgerflow.schemas import EDGE_SPACE_REGEX
-from ledgerflow.session import broadcast_if_at_most, stage_table
+from ledgerflow.session import broadcast_if_at_most, stage_table, staged_small
 
 TOTAL_TYPE = "decimal(38,10)"
+# Most period labels that are broadcast to the ledger.
+PERIODS_BROADCAST_ROWS = 1_000_000
 
 
 def company_names(ledger: DataFrame) -> DataFrame:
@@ -25,8 +27,8 @@ def company_names(ledger: DataFrame) -> DataFrame:
     company. Labels that differ only in case or surrounding white space are one
     company; it has its most frequent spelling, the first in binary order where
     several are equally frequent."""
-    labels = ledger.where(F.col("Company_name").isNotNull()).groupBy(F.col("Company_name").alias("label")).agg(
-        F.count(F.lit(1)).alias("n"))
+    labels = stage_table(ledger.where(F.col("Company_name").isNotNull()).groupBy(F.col("Company_name").alias("label")).agg(
+        F.count(F.lit(1)).alias("n")), "company_labels")
     spelled = labels.select("label", "n", normal_form("label").alias("form"), F.regexp_replace("label", EDGE_SPACE_REGEX, "").alias("spelling"))
     names = spelled.groupBy("form", "spelling").agg(F.sum("n").alias("n")).groupBy("form").agg(
         F.min(F.struct(-F.col("n"), "spelling")).alias("first")).select("form", F.col("first.spelling").alias("name"))
@@ -40,11 +42,15 @@ def conformed_ledger(ledger: DataFrame, chart: DataFrame) -> DataFrame:
     rows = stage_table(ledger_dedup_reruns(ledger), "without_reruns")
     names = broadcast_if_at_most(company_names(rows), CHART_BROADCAST_ROWS)
     categories = broadcast_if_at_most(account_categories(chart), CHART_BROADCAST_ROWS)
+    # Reading a period takes long, and few different labels fill the ledger.
+    labels = rows.select(F.col("Date").alias("_date")).where("_date is not null").distinct()
+    periods = staged_small(labels.select("_date", period_day("_date").alias("period")), "periods", PERIODS_BROADCAST_ROWS)
     return (
         rows.drop("GL_Category")
         .join(names, rows["Company_name"] == names["label"], "left")
         .join(categories, "Account_number", "left")
-        .select("Account_number", F.col("name").alias("Company_name"), "GL_Category", "Cost", period_day("Date").alias("period"), "file_name")
+        .join(periods, rows["Date"] == periods["_date"], "left")
+        .select("Account_number", F.col("name").alias("Company_name"), "GL_Category", "Cost", "period", "file_name")
     )
 
 

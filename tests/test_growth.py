@@ -7,10 +7,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.conform import company_names, conformed_ledger
 from ledgerflow.operators.history import duplicate_loads
 from ledgerflow.operators.parse import parse_registered_cells, sheet_column_profile
 from ledgerflow.operators.star import number_rows
-from ledgerflow.schemas import LEDGER_SCHEMA
+from ledgerflow.schemas import CHART_SCHEMA, LEDGER_SCHEMA
 from ledgerflow.session import stage_table
 from ledgerflow.sources.files import files_in_folders, move_into_place
 from ledgerflow.sources.ledger_table import append_ledger, read_ledger_table, replace_ledger_files
@@ -114,3 +115,12 @@ def test_amounts_are_parsed_with_one_shuffle(spark):
         assert sorted(many.collect()) == sorted(parsed.collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_labels_of_the_ledger_are_read_once_each(spark):
+    rows = [(40000, name, None, Decimal(1), date, "f") for name in ("A", "a ", "a ", None) for date in ("Q1 2024", "3/31/2024", "YTD", None)]
+    stored = stage_table(spark.createDataFrame(rows, LEDGER_SCHEMA), "ledger")
+    found = conformed_ledger(stored, spark.createDataFrame([], CHART_SCHEMA))
+    assert "last_day" not in plan(found) and "Company_name" not in plan(company_names(stored))  # but in what they read
+    assert sorted(str(r.period) for r in found.collect()) == ["2024-03-31"] * 8 + ["None"] * 8
+    assert {r.Company_name for r in found.collect()} == {"a", None}
